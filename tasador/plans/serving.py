@@ -11,7 +11,7 @@ from tasador.functions import trees as TR
 from tasador.operators import scoring as SC
 from tasador.plans import preset as P
 from tasador.plans.features import build_feature_table
-from tasador.session import run_folder
+from tasador.session import materialize, run_folder
 from tasador.sources.schemas import PREDICTION_LOG
 from tasador.sources.tables import read_table
 
@@ -23,12 +23,17 @@ class ServedModels:
     """The served ensembles and vocabularies, resolved once: each model at its
     numerically greatest version in the tree table."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, all_versions: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, all_versions: bool = False, frozen: bool = False):
         trees = read_table(spark, data_dir, "served_trees")
         self.vocab = read_table(spark, data_dir, "served_vocab")
         self.latest = SC.latest_versions(trees)
         chosen = trees if all_versions else trees.join(self.latest, ["model_name", "version"], "left_semi")
         self.nodes = TR.collect_nodes(chosen)
+        if frozen:
+            # Fixed at start: later changes to the stored tables do not reach a
+            # running stream (the trees are already literals in the expression).
+            self.latest = materialize(self.latest)
+            self.vocab = materialize(self.vocab.join(self.latest, ["model_name", "version"], "left_semi"))
 
     def score(self, df: DataFrame, with_versions: bool = True) -> DataFrame:
         """Route rows by segment, encode, score; adds model_name, version,
