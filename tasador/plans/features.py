@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.operators import features as FE
-from tasador.operators.splits import out_of_time_split
+from tasador.operators import splits as SP
 from tasador.plans import preset as P
 
 CATEGORY_COLUMNS = {"district": P.DISTRICT, "property_type": "property_type"}
@@ -36,7 +36,7 @@ def leakage_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_time(clean: DataFrame, holdout: str = P.HOLDOUT_MONTH) -> DataFrame:
-    return out_of_time_split(clean, "created_on", holdout)
+    return SP.out_of_time_split(clean, "created_on", holdout)
 
 
 def _oot_frames(spark: SparkSession, data_dir: str):

@@ -11,8 +11,15 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The SQL of ``name``; ``{{stages}}`` stands for the shared cleaning and
+    feature CTEs of ``_stages.sql``."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    if "{{stages}}" in text:
+        stages = resources.files(__name__).joinpath("_stages.sql").read_text().strip()
+        text = text.replace("{{stages}}", stages)
+    return text

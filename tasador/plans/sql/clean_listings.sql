@@ -1,42 +1,3 @@
 -- Clean listings: scope, repost dedup, surface, completeness, USD, per-segment trim, floor, geo imputation.
-WITH raw AS (
-  SELECT * REPLACE (
-    CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
-    CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
-    CASE WHEN isnan(rooms) THEN NULL ELSE rooms END AS rooms,
-    CASE WHEN isnan(bedrooms) THEN NULL ELSE bedrooms END AS bedrooms,
-    CASE WHEN isnan(bathrooms) THEN NULL ELSE bathrooms END AS bathrooms,
-    CASE WHEN isnan(surface_total) THEN NULL ELSE surface_total END AS surface_total,
-    CASE WHEN isnan(surface_covered) THEN NULL ELSE surface_covered END AS surface_covered,
-    CASE WHEN isnan(price) THEN NULL ELSE price END AS price)
-  FROM listings_raw
-),
-scope AS (SELECT * FROM raw WHERE l2 = 'Sillar'),
-ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY lat, lon, l1, l2, l3, l4, l5, rooms, bedrooms, bathrooms, surface_total, surface_covered,
-                 price, currency, price_period, title, description, property_type, operation_type
-    ORDER BY created_on ASC NULLS LAST, id ASC) AS rn
-  FROM scope
-),
-dedup AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
-complete AS (
-  SELECT * FROM (SELECT *, coalesce(surface_total, surface_covered) AS surface FROM dedup)
-  WHERE price IS NOT NULL AND surface IS NOT NULL AND l4 IS NOT NULL
-),
-converted AS (
-  SELECT *, price * CASE currency WHEN 'USD' THEN 1.0 WHEN 'PEN' THEN 1.0 / 3.5 END AS price_usd
-  FROM complete WHERE currency IS NOT NULL
-),
-bounds AS (
-  SELECT operation_type, quantile_cont(price_usd, 0.01) AS lo, quantile_cont(price_usd, 0.99) AS hi
-  FROM converted WHERE price_usd IS NOT NULL GROUP BY operation_type
-),
-trimmed AS (
-  SELECT c.* FROM converted c JOIN bounds b USING (operation_type)
-  WHERE c.price_usd BETWEEN b.lo AND b.hi
-),
-floored AS (SELECT * FROM trimmed WHERE surface >= 10),
-centroids AS (SELECT l4, avg(lat) AS mlat, avg(lon) AS mlon FROM floored GROUP BY l4)
-SELECT f.* REPLACE (coalesce(f.lat, c.mlat) AS lat, coalesce(f.lon, c.mlon) AS lon)
-FROM floored f LEFT JOIN centroids c USING (l4)
+WITH {{stages}}
+SELECT * EXCLUDE (surface, price_usd), surface, price_usd FROM clean
