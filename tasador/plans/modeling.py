@@ -32,7 +32,7 @@ from tasador.session import materialize, run_folder
 from tasador.sources.schemas import RUN_METRICS
 from tasador.sources.tables import read_table
 
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 # Settings of the registered models.
 DEFAULT_PARAMS = TN.TreeParams(max_depth=2, min_child_weight=20)
