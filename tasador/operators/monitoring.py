@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 # Histogram upper bounds in seconds and their labels, in order.
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0)
@@ -27,9 +26,11 @@ def request_counts(events: DataFrame, labels: Sequence[str] = LABELS) -> DataFra
     """Requests per label set, whether it is a server error, and its share of
     the requests with the same method and route."""
     c = events.groupBy(*labels).agg(F.count(F.lit(1)).alias("requests"))
-    share = F.col("requests") / F.sum("requests").over(Window.partitionBy("method", "route"))
-    return c.select(*labels, F.col("requests").cast("bigint"), (F.col("status_code") >= 500).alias("is_error"),
-                    share.alias("share_of_route"))
+    per_route = c.groupBy("method", "route").agg(F.sum("requests").alias("__route_requests"))
+    share = F.col("requests") / F.col("__route_requests")
+    return c.join(per_route, ["method", "route"]).select(
+        *labels, F.col("requests").cast("bigint"), (F.col("status_code") >= 500).alias("is_error"),
+        share.alias("share_of_route"))
 
 
 def histogram_aggs(duration: str = "duration_s", bounds: Sequence[float] = LATENCY_BOUNDS) -> list:
