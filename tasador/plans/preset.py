@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.operators import cleaning as C
+from tasador.session import materialize
 from tasador.sources.listings import read_listings
 
 # Department kept by the scope filter (exact match on l2).
@@ -68,7 +69,11 @@ def clean_stages(raw: DataFrame) -> CleanStages:
     the surface floor; imputation comes last.
     """
     scope = C.filter_scope(raw, SCOPE_COLUMN, SCOPE_VALUE)
-    dedup = C.dedup_keep_earliest(scope, CONTENT_KEY, "created_on", "id")
+    # The deduplicated rows feed the trim bounds, the centroids and the
+    # cleaned rows; each branch prunes columns differently, so Spark would
+    # scan and shuffle the raw table once per branch.  A checkpoint in the
+    # shared folder makes it one scan and one shuffle.
+    dedup = materialize(C.dedup_keep_earliest(scope, CONTENT_KEY, "created_on", "id"))
     surfaced = C.coalesce_columns(dedup, "surface", ["surface_total", "surface_covered"])
     complete = C.drop_incomplete(surfaced, ["price", "surface", DISTRICT])
     currency = C.normalize_currency(complete, "price", "currency", "price_usd", USD_RATES)

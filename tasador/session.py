@@ -8,7 +8,6 @@ tests and notebooks work out of the box; on a cluster the setting is required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,16 +55,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, below the shared checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
 
 
-def materialize(df):
-    """Cut a frame's lineage by a reliable checkpoint in the shared folder.
+def materialize(df, job: str = "stage"):
+    """Cut a frame's lineage by writing it as a Parquet table in the shared
+    folder and reading it back.
 
-    Used before a frame is read many times (one model fit per config, fold
-    or seed), so the cleaning chain under it runs once, and a lost executor
-    recomputes from the checkpoint instead of from the raw tables."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Used before a frame is read many times (several branches of one plan, or
+    one model fit per config, fold or seed): the work under it runs once, the
+    readers get column pruning and filter pushdown on the written table, and a
+    lost executor recomputes from the table instead of from the raw inputs."""
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/table.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
