@@ -11,6 +11,7 @@ from tasador.operators import monitoring as MO
 from tasador.operators import retrieval as R
 from tasador.operators import scoring as SC
 from tasador.plans import preset as P
+from tasador.session import materialize
 from tasador.sources.schemas import RUN_METRICS
 from tasador.sources.tables import read_table
 
@@ -104,7 +105,10 @@ def _drift_inputs(spark: SparkSession, data_dir: str):
     ref = build_feature_table(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS))
     cur = read_table(spark, data_dir, "prediction_log").where(F.col(P.SEGMENT).isin(*P.SEGMENTS))
     cols = [P.SEGMENT, *DRIFT_COLUMNS]
-    return ref.select(*cols), cur.select(*cols)
+    # Each column's statistics branch reads both sides several times; the
+    # four projected columns are written once instead of recomputing the
+    # cleaning chain per branch.
+    return materialize(ref.select(*cols), "drift_reference"), materialize(cur.select(*cols), "drift_current")
 
 
 def drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
