@@ -36,36 +36,68 @@ class FeatureView:
         return [f"{self.name}:{n}" for n in self.features]
 
 
+def _day_bucket(t, days: int):
+    return F.floor(F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")) / F.lit(days)).cast("long")
+
+
 def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entity_time: str,
                        feature_time: str, feature_cols: Sequence[str], ttl: dt.timedelta | None = None,
-                       tiebreak: Sequence[str] = ()) -> DataFrame:
+                       tiebreak: Sequence[str] = (), bucket_days: int | None = 1) -> DataFrame:
     """For each entity row, the feature row with the same key and the greatest
     time <= the entity's time, taken whole; entity columns pass through.
 
-    Both sides are unioned and scanned once per key in time order (feature
-    rows before entity rows at equal times), carrying the latest feature row
-    as one struct so columns of different versions never mix.  This avoids a
-    range join's pairs.  Rows with a NULL key or time never match; a positive
-    ``ttl`` drops matches older than it.
+    The latest feature row is carried as one struct, so columns of different
+    versions never mix, and no range join or pairs are formed:
+
+    * inside a time bucket (``bucket_days`` wide), entity and feature rows of
+      a (key, bucket) are unioned and scanned in time order, feature rows
+      before entity rows at equal times;
+    * across buckets, each (key, bucket)'s last feature row is a partial
+      aggregate, and a scan over the small per-bucket table carries the last
+      row of every earlier bucket forward.
+
+    A key with a long or hot history is therefore spread over its buckets
+    instead of landing in one task.  ``bucket_days=None`` scans whole keys.
+    Rows with a NULL key or time never match; a positive ``ttl`` drops
+    matches older than it.
     """
     feature_cols = list(feature_cols)
     ent_cols = entities.columns
-    fstruct = F.struct(F.col(feature_time).alias("__ft"), *[F.col(c) for c in feature_cols])
+    fstruct = F.struct(F.col(feature_time).cast("timestamp_ntz").alias("__ft"), *[F.col(c) for c in feature_cols])
+    tb = F.struct(*[F.col(c) for c in tiebreak]) if tiebreak else F.lit(None).cast("int")
     f = features.where(F.col(key).isNotNull() & F.col(feature_time).isNotNull()).select(
         F.col(key).alias("__key"), F.col(feature_time).cast("timestamp_ntz").alias("__t"), F.lit(0).alias("__kind"),
-        F.struct(*[F.col(c) for c in tiebreak]).alias("__tb") if tiebreak else F.lit(None).alias("__tb"),
-        fstruct.alias("__f"), F.lit(None).alias("__e"))
+        tb.alias("__tb"), fstruct.alias("__f"))
     e = entities.select(
         F.col(key).alias("__key"), F.col(entity_time).cast("timestamp_ntz").alias("__t"), F.lit(1).alias("__kind"),
         F.lit(None).cast(f.schema["__tb"].dataType).alias("__tb"),
         F.lit(None).cast(f.schema["__f"].dataType).alias("__f"),
         F.struct(*[F.col(c) for c in ent_cols]).alias("__e"))
     f = f.withColumn("__e", F.lit(None).cast(e.schema["__e"].dataType))
+    part = ["__key"]
+    if bucket_days:
+        f = f.withColumn("__b", _day_bucket(F.col("__t"), bucket_days))
+        e = e.withColumn("__b", _day_bucket(F.col("__t"), bucket_days))
+        part = ["__key", "__b"]
     u = f.unionByName(e)
-    w = (Window.partitionBy("__key").orderBy(F.col("__t").asc_nulls_first(), "__kind", "__tb")
+    w = (Window.partitionBy(*part).orderBy(F.col("__t").asc_nulls_first(), "__kind", "__tb")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = F.last("__f", ignorenulls=True).over(w)
-    matched = u.withColumn("__m", latest).where(F.col("__kind") == 1)
+    matched = u.withColumn("__m", F.last("__f", ignorenulls=True).over(w)).where(F.col("__kind") == 1)
+    if bucket_days:
+        # Last feature row of each (key, bucket), then carried over buckets:
+        # entity buckets sort before feature buckets of the same number, so
+        # they see only strictly earlier buckets.
+        last = f.groupBy("__key", "__b").agg(F.max_by("__f", F.struct("__t", "__tb")).alias("__last"))
+        marks = e.where(F.col("__key").isNotNull() & F.col("__b").isNotNull()).select("__key", "__b").distinct()
+        steps = (last.select("__key", "__b", F.lit(1).alias("__o"), "__last")
+                 .unionByName(marks.select("__key", "__b", F.lit(0).alias("__o"),
+                                           F.lit(None).cast(last.schema["__last"].dataType).alias("__last"))))
+        wb = (Window.partitionBy("__key").orderBy("__b", "__o")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        carry = (steps.withColumn("__prev", F.last("__last", ignorenulls=True).over(wb))
+                 .where(F.col("__o") == 0).select("__key", "__b", "__prev"))
+        matched = (matched.join(carry, ["__key", "__b"], "left")
+                   .withColumn("__m", F.coalesce(F.col("__m"), F.col("__prev"))))
     ok = F.col("__key").isNotNull() & F.col("__t").isNotNull() & F.col("__m").isNotNull()
     if ttl:
         ok = ok & (F.col("__t") - F.col("__m.__ft") <= F.lit(ttl))

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tasador.operators import retrieval as R
@@ -33,18 +34,26 @@ def test_as_of_positive_ttl(spark):
     assert out == {0: "v1", 1: None}
 
 
-def test_as_of_matches_brute_force_and_duckdb(spark):
+@pytest.mark.parametrize("bucket_days", [None, 1, 30])
+def test_as_of_matches_brute_force_and_duckdb(spark, bucket_days):
     rnd = random.Random(3)
-    feats = [(f"u{rnd.randint(0, 20)}", _t(rnd.randint(0, 500)), float(i), float(-i)) for i in range(400)]
+    span = 86400 * 90
+    feats = [(f"u{rnd.randint(0, 20)}", _t(rnd.randint(0, span)), float(i), float(-i)) for i in range(400)]
     # one hot key holding a large share of the feature history
-    feats += [("u0", _t(rnd.randint(0, 500)), 1000.0 + i, -1000.0 - i) for i in range(300)]
+    feats += [("u0", _t(rnd.randint(0, span)), 1000.0 + i, -1000.0 - i) for i in range(300)]
     seen = set()
     feats = [f for f in feats if (f[0], f[1]) not in seen and not seen.add((f[0], f[1]))]
-    ents = [(f"u{rnd.randint(0, 25)}", _t(rnd.randint(0, 520)), i) for i in range(300)]
+    ents = [(f"u{rnd.randint(0, 25)}", _t(rnd.randint(0, span + 100)), i) for i in range(300)]
+    ents += [("u1", None, 300), (None, _t(5), 301)]
     fdf = spark.createDataFrame(feats, "key string, ft timestamp_ntz, a double, b double")
     edf = spark.createDataFrame(ents, "key string, et timestamp_ntz, n int")
-    got = {r["n"]: (r["a"], r["b"]) for r in R.point_in_time_join(edf, fdf, "key", "et", "ft", ["a", "b"]).collect()}
+    got = {r["n"]: (r["a"], r["b"]) for r in R.point_in_time_join(edf, fdf, "key", "et", "ft", ["a", "b"],
+                                                                  bucket_days=bucket_days).collect()}
+    assert len(got) == len(ents)
     for key, et, n in ents:
+        if key is None or et is None:
+            assert got[n] == (None, None)
+            continue
         cands = [f for f in feats if f[0] == key and f[1] <= et]
         want = max(cands, key=lambda f: f[1]) if cands else None
         assert got[n] == ((want[2], want[3]) if want else (None, None))
