@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.functions.columns import exact_quantile
+from tasador.operators.ordered import group_quantiles, join_on_keys
 
 
 def filter_scope(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -81,9 +81,9 @@ def fit_group_quantile_bounds(df: DataFrame, by: str, value: str, lower: float,
                               approx: bool = False, accuracy: int = 100000) -> DataFrame:
     """Per group: ``n_rows``, ``n`` (non-NULL values), ``p_low``, ``p_high``.
 
-    Exact bounds interpolate linearly at position q*(n-1).  Repeated values
-    are collapsed to (value, count) pairs before the exact percentile, which
-    then only holds each group's distinct values.  ``approx=True`` uses
+    Exact bounds interpolate linearly at position q*(n-1) (see
+    ``ordered.group_quantiles``: no task holds a whole group's values when
+    groups have many distinct values).  ``approx=True`` uses
     ``percentile_approx`` (bounded memory) for very large groups; its values
     are actual data values within a rank error of n/accuracy.
     """
@@ -93,17 +93,15 @@ def fit_group_quantile_bounds(df: DataFrame, by: str, value: str, lower: float,
             F.count(value).alias("n"),
             F.percentile_approx(value, [lower, upper], accuracy).alias("__q"),
         )
-    else:
-        counted = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("__w"))
-        stats = counted.groupBy(by).agg(
-            F.sum("__w").alias("n_rows"),
-            F.sum(F.when(F.col(value).isNotNull(), F.col("__w")).otherwise(F.lit(0))).alias("n"),
-            exact_quantile(value, [lower, upper], "__w").alias("__q"),
-        )
-    return stats.select(
-        by, F.col("n_rows").cast("bigint").alias("n_rows"), F.col("n").cast("bigint").alias("n"),
-        F.col("__q")[0].alias("p_low"), F.col("__q")[1].alias("p_high"),
-    )
+        return stats.select(
+            by, F.col("n_rows").cast("bigint").alias("n_rows"), F.col("n").cast("bigint").alias("n"),
+            F.col("__q")[0].alias("p_low"), F.col("__q")[1].alias("p_high"))
+    rows = df.groupBy(by).agg(F.count(F.lit(1)).alias("n_rows"))
+    q = group_quantiles(df, [by], value, [lower, upper])
+    j = join_on_keys(rows, q, [by], "left")
+    return j.select(by, F.col("n_rows").cast("bigint").alias("n_rows"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                    F.col("q0").alias("p_low"), F.col("q1").alias("p_high"))
 
 
 def trim_group_quantiles(df: DataFrame, bounds: DataFrame, by: str, value: str) -> DataFrame:

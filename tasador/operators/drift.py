@@ -28,33 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tasador.functions.stats import p_value
-
-
-def ordered_prefix(df: DataFrame, by: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                   n_ranges: int = 256, accuracy: int = 10000) -> DataFrame:
-    """Adds ``cum_<c>`` (inclusive running sums in ``order_col`` order within
-    ``by``) and ``__next`` (the next ``order_col`` value, NULL for the last).
-    ``order_col`` values must be unique within ``by``."""
-    by = list(by)
-    qs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = df.groupBy(*by).agg(F.percentile_approx(order_col, qs, accuracy).alias("__cuts"))
-    v = F.col(order_col)
-    ranged = df.join(cuts, by, "left").withColumn(
-        "__r", F.size(F.filter(F.array_distinct("__cuts"), lambda c: c < v))).drop("__cuts")
-    totals = ranged.groupBy(*by, "__r").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols],
-                                            F.min(order_col).alias("__rmin"))
-    wr = Window.partitionBy(*by).orderBy("__r")
-    before = wr.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "__r", F.lead("__rmin").over(wr).alias("__next_range"),
-                            *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
-                              for c in sum_cols])
-    j = ranged.join(offsets, [*by, "__r"], "inner")
-    wi = Window.partitionBy(*by, "__r").orderBy(order_col)
-    running = wi.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return j.select(
-        *df.columns,
-        *[(F.col(f"__o_{c}") + F.sum(c).over(running)).alias(f"cum_{c}") for c in sum_cols],
-        F.coalesce(F.lead(order_col).over(wi), F.col("__next_range")).alias("__next"))
+from tasador.operators.ordered import ordered_prefix
 
 
 def side_counts(reference: DataFrame, current: DataFrame, segment: str, column: str) -> DataFrame:
