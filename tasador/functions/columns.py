@@ -69,28 +69,3 @@ def month_start(c: str | Column) -> Column:
 def week_start(c: str | Column) -> Column:
     """The Monday starting the week, as a date."""
     return F.date_trunc("week", col(c)).cast("date")
-
-
-def as_int(c: str | Column) -> Column:
-    """A decimal-integer string as a long; NULL when it does not parse."""
-    return col(c).try_cast(T.LongType())
-
-
-def segment_model_name(op: str | Column, names: dict[str, str]) -> Column:
-    """Model name for a segment value by exact match; NULL for other segments."""
-    expr = None
-    for seg, name in names.items():
-        expr = (F.when(col(op) == seg, F.lit(name))) if expr is None else expr.when(col(op) == seg, F.lit(name))
-    return expr
-
-
-def exact_quantile(c: str | Column, qs: list[float], weight: str | Column | None = None) -> Column:
-    """Exact linearly interpolated quantiles at position q*(n-1), as an array.
-
-    ``percentile`` accepts a frequency column, so callers may pre-aggregate
-    repeated values to (value, count) pairs first and pass the count here.
-    """
-    arr = F.array(*[F.lit(float(q)) for q in qs])
-    if weight is None:
-        return F.percentile(col(c), arr)
-    return F.percentile(col(c), arr, col(weight))

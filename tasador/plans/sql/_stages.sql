@@ -84,4 +84,17 @@ fold_safe AS (
     FROM oot WHERE split = 'train')
   UNION ALL
   SELECT id, 'test', operation_type, district, encoded, price_usd, surface FROM applied
+),
+training AS (
+  SELECT e.id, e.price_usd, f.district, f.surface, f.property_type, f.operation_type, f.district_avg_price_per_m2
+  FROM (SELECT id, created_on AS event_timestamp, price_usd FROM features) e
+  ASOF LEFT JOIN (SELECT * FROM features WHERE created_on IS NOT NULL) f
+    ON e.id = f.id AND e.event_timestamp >= f.created_on
+),
+ranked AS (
+  SELECT id, operation_type,
+         row_number() OVER (PARTITION BY operation_type
+                            ORDER BY ('0x' || substr(md5('42:' || id), 1, 15))::UBIGINT, id) - 1 AS rk,
+         count(*) OVER (PARTITION BY operation_type) AS n
+  FROM training WHERE operation_type IN ('Venta', 'Alquiler')
 )

@@ -15,6 +15,16 @@ MODULES = (cleaning, profiling, features, store, splits, serving, monitoring, mo
 ORDERED = {"rule_violations", "recent_predictions"}
 
 
+def _catalog_source_is_bad(con) -> bool:
+    """The catalog file repeats a name or has a field that is missing or does not parse."""
+    dup, bad = con.sql(
+        "SELECT count(*) - count(DISTINCT name), "
+        "count(*) FILTER (WHERE try_strptime(created_at, '%Y-%m-%d') IS NULL OR TRY_CAST(version AS INTEGER) IS NULL "
+        "OR description IS NULL OR dtype IS NULL OR source_columns IS NULL OR transformation IS NULL "
+        "OR feature_view IS NULL OR owner IS NULL) FROM catalog_source").fetchall()[0]
+    return bool(dup or bad)
+
+
 def job(name):
     for m in MODULES:
         if hasattr(m, name):
@@ -28,6 +38,10 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     con = duck(data_dir)
     sql = reference_sql.load(name)
+    if name == "upsert_feature_catalog" and _catalog_source_is_bad(con):
+        with pytest.raises(ValueError):
+            job(name)(spark, data_dir)
+        return
     df = job(name)(spark, data_dir)
     if name in ORDERED:
         cols = con.sql(sql).columns
