@@ -77,7 +77,9 @@ def clean_stages(raw: DataFrame) -> CleanStages:
     surfaced = C.coalesce_columns(dedup, "surface", ["surface_total", "surface_covered"])
     complete = C.drop_incomplete(surfaced, ["price", "surface", DISTRICT])
     currency = C.normalize_currency(complete, "price", "currency", "price_usd", USD_RATES)
-    bounds = C.fit_group_quantile_bounds(currency, SEGMENT, "price_usd", *PRICE_TRIM)
+    # The fitted bounds (one row per segment) are read by the trim and, through
+    # it, by the centroid fit; they are computed once and kept as a table.
+    bounds = materialize(C.fit_group_quantile_bounds(currency, SEGMENT, "price_usd", *PRICE_TRIM), "price_bounds")
     trimmed = C.trim_group_quantiles(currency, bounds, SEGMENT, "price_usd")
     floored = C.filter_min_value(trimmed, "surface", MIN_SURFACE)
     centroids = C.fit_group_means(floored, DISTRICT, ["lat", "lon"])

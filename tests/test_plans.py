@@ -34,8 +34,10 @@ def test_scope_filter_reaches_the_scan(spark, sf001):
 
 
 def test_trim_bounds_read_only_their_columns(spark, sf001):
+    from tasador.operators.cleaning import fit_group_quantile_bounds
     from tasador.plans import preset as P
-    plan = _plan(P.clean_stages(P.raw_listings(spark, sf001)).bounds)
+    st = P.clean_stages(P.raw_listings(spark, sf001))
+    plan = _plan(fit_group_quantile_bounds(st.currency, P.SEGMENT, "price_usd", *P.PRICE_TRIM))
     assert "ReadSchema: struct<l4:string,surface_total:double,surface_covered:double,price:double," in plan
 
 
