@@ -74,9 +74,9 @@ def categorical_stats(counts: DataFrame, segment: str) -> DataFrame:
         F.max(F.when(F.col("__first"), F.col("n_ref") + F.col("n_cur"))).alias("__k"),
         F.first("tot_ref").alias("tot_ref"), F.first("tot_cur").alias("tot_cur"))
     js = F.sqrt(F.greatest((F.col("__kl_p") + F.col("__kl_q")) / 2, F.lit(0.0)))
-    pooled = F.col("__k") / (F.col("tot_ref") + F.col("tot_cur"))
-    z = F.try_divide(F.col("__p1") - F.col("__p2"),
-                     F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("tot_ref") + 1.0 / F.col("tot_cur"))))
+    pooled = F.try_divide(F.col("__k"), F.col("tot_ref") + F.col("tot_cur"))
+    inv = F.try_divide(F.lit(1.0), F.col("tot_ref")) + F.try_divide(F.lit(1.0), F.col("tot_cur"))
+    z = F.try_divide(F.col("__p1") - F.col("__p2"), F.sqrt(pooled * (1 - pooled) * inv))
     return g.select(segment, js.alias("js"), "chi2", (F.col("n_values") - 1).alias("dof"), z.alias("z"),
                     "unseen_values", "n_values")
 
@@ -112,7 +112,7 @@ def drift_scores(reference: DataFrame, current: DataFrame, segment: str, columns
         allst = allst.unionByName(p)
     j = sizes.join(allst, segment, "left")
     large = F.col("n_reference") > large_n
-    en = F.col("n_reference") * F.col("n_current") / (F.col("n_reference") + F.col("n_current"))
+    en = F.try_divide(F.col("n_reference") * F.col("n_current"), F.col("n_reference") + F.col("n_current"))
     score = F.when(F.col("__is_num"), F.try_divide(F.col("w1"), F.greatest(F.col("__std"), F.lit(0.001)))) \
         .otherwise(F.col("js"))
     kind = F.when(F.col("__is_num"), F.lit("ks")).when(F.col("n_values") <= 2, F.lit("z")).otherwise(F.lit("chi2"))

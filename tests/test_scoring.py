@@ -121,3 +121,50 @@ def test_batch_scores_every_listing(spark, sf001):
 def test_encoded_vector_uses_nan_for_unknown(spark, sf001):
     out = SV.category_encode(spark, sf001).where(F.col("district_code").isNull()).first()
     assert math.isnan(out["features"][0])
+
+
+def _python_reason(body):
+    """The endpoint rules read directly in Python, for comparison."""
+    import json
+    try:
+        o = json.loads(body)
+    except ValueError:
+        return "malformed"
+    if not isinstance(o, dict):
+        return "malformed"
+
+    def text(k):
+        v = o.get(k)
+        return v if isinstance(v, str) and len(v) >= 1 else None
+
+    def number(v):
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, str):
+            try:
+                x = float(v.strip())
+            except ValueError:
+                return None
+            return None if math.isnan(x) else x
+        return None
+
+    if text("district") is None:
+        return "district"
+    s = number(o.get("surface"))
+    if s is None or s <= 0:
+        return "surface"
+    if text("property_type") is None:
+        return "property_type"
+    if o.get("operation_type") not in ("Venta", "Alquiler"):
+        return "operation_type"
+    return None
+
+
+def test_validation_equals_python_reading_of_rules(spark, sf001):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(f"{sf001}/prediction_requests.parquet").to_pylist()
+    want = {r["request_id"]: _python_reason(r["body"]) for r in rows}
+    got = {r["request_id"]: r["reason"] for r in SV.validate_requests(spark, sf001).collect()}
+    assert got == want
