@@ -77,9 +77,10 @@ def score_accepted(requests: DataFrame, models: ServedModels) -> DataFrame:
 def append_to_log(rows: DataFrame, log_table: str) -> None:
     """Append rows to the prediction log, partitioned by request date.
 
-    Rows are range-partitioned by request time first, so each task writes
-    the few dates of its own time range instead of a file for every date."""
-    (rows.repartitionByRange("requested_at").withColumn("request_date", F.to_date("requested_at"))
+    No shuffle: requests are read in arrival order, so each task covers a
+    short time span and writes files for the few dates in it (the writer
+    sorts its rows by date locally)."""
+    (rows.withColumn("request_date", F.to_date("requested_at"))
      .write.mode("append").partitionBy("request_date").parquet(log_table))
 
 
