@@ -49,13 +49,26 @@ def numeric_stats(counts: DataFrame, segment: str) -> DataFrame:
         F.sum(F.when(F.col("__next").isNotNull(), gap * (F.col("__next") - F.col("value")))).alias("w1"))
 
 
-def categorical_stats(counts: DataFrame, segment: str) -> DataFrame:
-    """Per segment: Jensen-Shannon distance, chi-square statistic and degrees
-    of freedom, two-proportion z statistic, and whether a current value is
-    unseen in the reference."""
-    tot = counts.groupBy(segment).agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"),
-                                      F.count(F.lit(1)).alias("n_values"))
-    c = counts.join(tot, segment)
+def stacked_counts(reference: DataFrame, current: DataFrame, segment: str, columns: Sequence[str]) -> DataFrame:
+    """(segment, column_name, value, n_ref, n_cur) for several columns in one
+    aggregate; values are compared as text (distinct values stay distinct)."""
+    def stack(df, is_ref):
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+        return df.select(segment, cells.alias("r"), F.lit(is_ref).alias("__ref")).select(segment, "r.*", "__ref")
+    both = stack(reference, 1).unionByName(stack(current, 0))
+    return both.where(F.col("value").isNotNull()).groupBy(segment, "column_name", "value").agg(
+        F.sum("__ref").cast("long").alias("n_ref"), F.sum(1 - F.col("__ref")).cast("long").alias("n_cur"))
+
+
+def categorical_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``: Jensen-Shannon distance, chi-square statistic and
+    degrees of freedom, two-proportion z statistic, and the number of current
+    values unseen in the reference."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    tot = counts.groupBy(*keys).agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"),
+                                    F.count(F.lit(1)).alias("n_values"))
+    c = counts.join(tot, keys)
     p = F.try_divide(F.col("n_ref"), F.col("tot_ref"))
     q = F.try_divide(F.col("n_cur"), F.col("tot_cur"))
     m = (p + q) / 2
@@ -65,8 +78,8 @@ def categorical_stats(counts: DataFrame, segment: str) -> DataFrame:
 
     expected = F.col("n_ref") * F.try_divide(F.col("tot_cur"), F.col("tot_ref"))
     chi_term = F.when(expected > 0, F.pow(F.col("n_cur") - expected, 2) / expected)
-    first = Window.partitionBy(segment).orderBy("value")
-    g = c.withColumn("__first", F.row_number().over(first) == 1).groupBy(segment).agg(
+    first = Window.partitionBy(*keys).orderBy("value")
+    g = c.withColumn("__first", F.row_number().over(first) == 1).groupBy(*keys).agg(
         F.sum(rel(p)).alias("__kl_p"), F.sum(rel(q)).alias("__kl_q"),
         F.sum(chi_term).alias("chi2"), F.first("n_values").alias("n_values"),
         F.count_if((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("unseen_values"),
@@ -77,7 +90,7 @@ def categorical_stats(counts: DataFrame, segment: str) -> DataFrame:
     pooled = F.try_divide(F.col("__k"), F.col("tot_ref") + F.col("tot_cur"))
     inv = F.try_divide(F.lit(1.0), F.col("tot_ref")) + F.try_divide(F.lit(1.0), F.col("tot_cur"))
     z = F.try_divide(F.col("__p1") - F.col("__p2"), F.sqrt(pooled * (1 - pooled) * inv))
-    return g.select(segment, js.alias("js"), "chi2", (F.col("n_values") - 1).alias("dof"), z.alias("z"),
+    return g.select(*keys, js.alias("js"), "chi2", (F.col("n_values") - 1).alias("dof"), z.alias("z"),
                     "unseen_values", "n_values")
 
 
@@ -85,32 +98,38 @@ def drift_scores(reference: DataFrame, current: DataFrame, segment: str, columns
                  numeric: Sequence[str], large_n: int = 1000, max_categorical_distinct: int = 5,
                  score_threshold: float = 0.1, p_threshold: float = 0.05) -> DataFrame:
     """One row per segment with current rows and per column: n_reference,
-    n_current, method ('score' or 'p_value'), value and drifted."""
+    n_current, method ('score' or 'p_value'), value and drifted.
+
+    Value counts of every column come from one aggregate over both sides; the
+    numeric columns add their ECDF statistics."""
+    keys = [segment, "column_name"]
     sizes_ref = reference.groupBy(segment).agg(F.count(F.lit(1)).alias("n_reference"))
     sizes_cur = current.groupBy(segment).agg(F.count(F.lit(1)).alias("n_current"))
     sizes = sizes_cur.join(sizes_ref, segment, "left").select(
         segment, F.coalesce("n_reference", F.lit(0)).cast("bigint").alias("n_reference"),
         F.col("n_current").cast("bigint").alias("n_current"))
-    parts = []
-    for col in columns:
-        counts = side_counts(reference, current, segment, col)
-        cat = categorical_stats(counts, segment)
-        if col in numeric:
-            nums = numeric_stats(counts, segment)
-            distinct_ref = counts.where(F.col("n_ref") > 0).groupBy(segment).agg(
-                F.count(F.lit(1)).alias("__dref"))
+    counts = stacked_counts(reference, current, segment, columns)
+    cat = categorical_stats(counts, keys)
+    distinct_ref = counts.where(F.col("n_ref") > 0).groupBy(*keys).agg(F.count(F.lit(1)).alias("__dref"))
+    st = cat.join(distinct_ref, keys, "left")
+    nums = [col for col in columns if col in numeric]
+    if nums:
+        parts = []
+        for col in nums:
+            ns = numeric_stats(side_counts(reference, current, segment, col), segment)
             std = reference.groupBy(segment).agg(F.stddev_pop(col).alias("__std"))
-            st = (cat.join(nums, segment, "full").join(distinct_ref, segment, "left").join(std, segment, "left")
-                  .withColumn("__is_num", F.coalesce(F.col("__dref"), F.lit(0)) > max_categorical_distinct))
-        else:
-            st = cat.withColumn("__is_num", F.lit(False)).withColumn("ks_d", F.lit(None).cast("double")) \
-                .withColumn("w1", F.lit(None).cast("double")).withColumn("__std", F.lit(None).cast("double"))
-        parts.append(st.select(segment, F.lit(col).alias("column_name"), "__is_num", "js", "chi2", "dof", "z",
-                               "unseen_values", "n_values", "ks_d", "w1", "__std"))
-    allst = parts[0]
-    for p in parts[1:]:
-        allst = allst.unionByName(p)
-    j = sizes.join(allst, segment, "left")
+            parts.append(ns.join(std, segment, "full").select(segment, F.lit(col).alias("column_name"),
+                                                              "ks_d", "w1", "__std"))
+        numt = parts[0]
+        for p in parts[1:]:
+            numt = numt.unionByName(p)
+        st = st.join(numt, keys, "left")
+    else:
+        st = (st.withColumn("ks_d", F.lit(None).cast("double")).withColumn("w1", F.lit(None).cast("double"))
+              .withColumn("__std", F.lit(None).cast("double")))
+    st = st.withColumn("__is_num", F.col("column_name").isin(*nums) if nums else F.lit(False))
+    st = st.withColumn("__is_num", F.col("__is_num") & (F.coalesce(F.col("__dref"), F.lit(0)) > max_categorical_distinct))
+    j = sizes.join(st, segment, "left")
     large = F.col("n_reference") > large_n
     en = F.try_divide(F.col("n_reference") * F.col("n_current"), F.col("n_reference") + F.col("n_current"))
     score = F.when(F.col("__is_num"), F.try_divide(F.col("w1"), F.greatest(F.col("__std"), F.lit(0.001)))) \
