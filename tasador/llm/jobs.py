@@ -6,13 +6,62 @@ folder that holds the tables as ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import simhash
+from tasador.llm import lines, quality, simhash, toxicity
 from tasador.sources.tables import read_table
 
 
+#: A document whose quality is at least this is good.
+GOOD = 0.3
+
+#: Common English insults.  They only name the category of rows that are
+#: labelled toxic already: words for a person, and words of contempt.
+INSULTS = ("bastard", "clown", "creep", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "scum")
+CONTEMPT = ("dumb", "disgusting", "filthy", "garbage", "pathetic", "ridiculous", "stupid", "trash", "useless", "worthless")
+
+
+def held_out(doc_id: Column) -> Column:
+    """The fifth of the documents that no quality label is learnt from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def fitted_quality(spark: SparkSession, data_dir: str) -> quality.LineField:
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = quality.score_quality(docs, fitted_quality(spark, data_dir))
+    return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def toxicity_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each toxicity category for every document.
+
+    The labels only say whether a document is toxic.  The two categories that
+    lead the chain are labelled by the words above in toxic documents."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    named = [F.regexp_like(F.lower("text"), F.lit(rf"\b({'|'.join(words)})\b")) for words in (INSULTS, CONTEMPT)]
+    toxic = labels.where("toxic = 1").select("doc_id")
+    kinds = docs.join(toxic, "doc_id", "left_semi").select("doc_id", *(x.alias(c) for x, c in zip(named, ("i", "c"))))
+    known = labels.join(kinds, "doc_id", "left").select(
+        "doc_id", *(F.coalesce(c, F.lit(False)).cast("int").alias(n) for c, n in (("i", "insult"), ("c", "contempt"))), "toxic")
+    model = toxicity.fit_toxicity(docs, known, ["insult", "contempt", "toxic"])
+    return toxicity.score_toxicity(docs, model).select(
+        F.col("id").alias("doc_id"), (F.col("p_toxic") >= 0.5).alias("toxic"), "p_insult", "p_contempt", "p_toxic")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that ten or more sources carry."""
+    return lines.drop_boilerplate(read_table(spark, data_dir, "documents"), min_sites=10).select(
+        "doc_id", "lines_removed", "text")
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
