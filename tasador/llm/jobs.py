@@ -6,13 +6,18 @@ folder that holds the tables as ``<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import lines, quality, simhash, toxicity
+from tasador.llm import decontaminate, lines, pieces, pii, quality, simhash, toxicity
 from tasador.sources.tables import read_table
 
 
+#: The model of the SentencePiece job, in the folder that TOKENIZER_DIR names.
+PIECES = "piece_bpe_32k.model"
+
 #: A document whose quality is at least this is good.
 GOOD = 0.3
 
@@ -22,6 +27,32 @@ INSULTS = ("bastard", "clown", "creep", "fool", "idiot", "imbecile", "jerk", "lo
 CONTEMPT = ("dumb", "disgusting", "filthy", "garbage", "pathetic", "ridiculous", "stupid", "trash", "useless", "worthless")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds 80% of a benchmark item or more."""
+    docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontaminate.flag_contaminated(docs, items, coverage=0.8, least=5).withColumnsRenamed(
+        {"id": "doc_id", "item": "item_id"})
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *(count(k.name) for k in pii.BASE),
+                        F.sha2(pii.joined("base"), 256).alias("base_sha256"), pii.joined("spans").alias("spans"))
+
+
+def piece_model(folder: str | None = None) -> pieces.PieceModel:
+    return pieces.PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and the text decoded from them."""
+    model = piece_model()
+    ids = pieces.encode(read_table(spark, data_dir, "documents"), model)
+    return pieces.decode(ids, model).select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids", "text")
+
+
 def held_out(doc_id: Column) -> Column:
     """The fifth of the documents that no quality label is learnt from."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
