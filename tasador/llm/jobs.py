@@ -77,12 +77,7 @@ def toxicity_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     The labels only say whether a document is toxic.  The two categories that
     lead the chain are labelled by the words above in toxic documents."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    named = [F.regexp_like(F.lower("text"), F.lit(rf"\b({'|'.join(words)})\b")) for words in (INSULTS, CONTEMPT)]
-    toxic = labels.where("toxic = 1").select("doc_id")
-    kinds = docs.join(toxic, "doc_id", "left_semi").select("doc_id", *(x.alias(c) for x, c in zip(named, ("i", "c"))))
-    known = labels.join(kinds, "doc_id", "left").select(
-        "doc_id", *(F.coalesce(c, F.lit(False)).cast("int").alias(n) for c, n in (("i", "insult"), ("c", "contempt"))), "toxic")
-    model = toxicity.fit_toxicity(docs, known, ["insult", "contempt", "toxic"])
+    model = toxicity.fit_toxicity(docs, labels, "toxic", {"insult": INSULTS, "contempt": CONTEMPT})
     return toxicity.score_toxicity(docs, model).select(
         F.col("id").alias("doc_id"), (F.col("p_toxic") >= 0.5).alias("toxic"), "p_insult", "p_contempt", "p_toxic")
 

@@ -135,17 +135,24 @@ def fit_chain(texts: list[str], labels: np.ndarray, categories: list[str], vocab
     return ToxicityChain(tuple(categories), {t: i for i, t in enumerate(names)}, weights[used], bias, links)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int = 6000, max_chars: int = 20_000,
-                 id_col: str = "doc_id", text_col: str = "text") -> ToxicityChain:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", kinds: dict[str, tuple[str, ...]] | None = None,
+                 rows: int = 6000, max_chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityChain:
     """Fit on up to ``rows`` labelled documents of up to ``max_chars``
-    characters.  ``labels`` has an id and a 0/1 column per category, in the
-    order of the chain.  Without labelled texts all probabilities are 0.5."""
-    sample = labelled_sample(docs, labels, categories, rows, max_chars, id_col, text_col)
+    characters.
+
+    ``labels`` says for an id whether its text is toxic, 0 or 1.  ``kinds``
+    names categories that lead the chain, each by words: a toxic text of the
+    sample with one of them belongs to the category.  Without labelled texts
+    all probabilities are 0.5."""
+    kinds = kinds or {}
+    categories = [*kinds, label_col]
+    sample = labelled_sample(docs, labels, [label_col], rows, max_chars, id_col, text_col)
     if not sample.num_rows:
         k = len(categories)
         return ToxicityChain(tuple(categories), {}, np.zeros((0, k)), np.zeros(k), np.zeros((k, k)))
-    known = np.column_stack([np.array(sample[c].to_pylist(), float) for c in categories])
-    return fit_chain(sample["_text"].to_pylist(), known, categories)
+    texts, toxic = sample["_text"].to_pylist(), np.array(sample[label_col].to_pylist(), float)
+    named = [[y and not words.isdisjoint(terms(x)) for x, y in zip(texts, toxic)] for words in map(set, kinds.values())]
+    return fit_chain(texts, np.column_stack([*(np.array(x, float) for x in named), toxic]), categories)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityChain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -47,7 +47,7 @@ def test_quality_of_held_out_documents(spark, data_root):
 def test_toxicity_of_unseen_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
-    model = toxicity.fit_toxicity(docs, labels.where("doc_id % 3 > 0"), ["toxic"])
+    model = toxicity.fit_toxicity(docs, labels.where("doc_id % 3 > 0"))
     rest = labels.where("doc_id % 3 = 0").withColumnRenamed("doc_id", "id")
     found = toxicity.score_toxicity(docs, model).join(rest, "id").toPandas()
     caught = found.p_toxic >= 0.5
@@ -71,7 +71,7 @@ def test_odd_rows_get_scores(spark, labelled):
     labels = spark.createDataFrame([(3, 1, 1), (2, None, 0), (3, 1, 1), (None, 0, 0), (99, 0, 1)] if labelled else [],
                                    "doc_id long, quality int, toxic int")
     field = quality.fit_quality(docs, labels)
-    chain = toxicity.fit_toxicity(docs, labels, ["toxic"])
+    chain = toxicity.fit_toxicity(docs, labels)
     for got, name in ((quality.score_quality(docs, field), "score"), (toxicity.score_toxicity(docs, chain), "p_toxic")):
         found = got.collect()
         assert len(found) == 6 and all(0 <= r[name] <= 1 for r in found)
