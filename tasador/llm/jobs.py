@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import decontaminate, lines, pieces, pii, quality, simhash, toxicity
+from tasador.llm import chunks, decontaminate, inner_product, lines, pieces, pii, quality, repeats, simhash, toxicity
 from tasador.sources.tables import read_table
 
 
@@ -34,6 +34,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         {"id": "doc_id", "item": "item_id"})
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that stand in
+    an earlier one."""
+    left = repeats.drop_repeats(read_table(spark, data_dir, "documents"), least=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select(F.col("id").alias("doc_id"), F.col("bytes").alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return inner_product.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256.0)
+
+
+def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that stand earlier in the corpus."""
+    return chunks.drop_repeats(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
@@ -58,15 +78,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def fitted_quality(spark: SparkSession, data_dir: str) -> quality.LineField:
-    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+def fitted_quality(docs: DataFrame, data_dir: str) -> quality.LineField:
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    return quality.fit_quality(docs, labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
-    scores = quality.score_quality(docs, fitted_quality(spark, data_dir))
+    scores = quality.score_quality(docs, fitted_quality(docs, data_dir))
     return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
 

@@ -196,16 +196,31 @@ def blocks(texts: list[bytes], size: int = BLOCK) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def _scores(texts: list[bytes | None], field: LineField) -> np.ndarray:
+    texts = [x or b"" for x in texts]
+    return np.concatenate([field.score(texts[i:j]) for i, j in blocks(texts)] or [np.zeros(0)])
+
+
 def score_quality(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score) of every row, nulls in either column included; a null text
     scores as an empty one.  Other columns are ignored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [x or b"" for x in batch.column(1).to_pylist()]
-            scores = [field.score(texts[i:j]) for i, j in blocks(texts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores or [np.zeros(0)]))],
-                                             ["id", "score"])
+            scores = _scores(batch.column(1).to_pylist(), field)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
         run, f"id {kind}, score double")
+
+
+def keep_good(docs: DataFrame, field: LineField, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores at least ``least``."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(at).cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(_scores(texts, field) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
