@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.operators import scoring as SC
-from tasador.plans.serving import ServedModels, to_log_rows
+from tasador.operators import monitoring as MO
+from tasador.plans.serving import ServedModels, score_accepted
 from tasador.session import run_folder
 from tasador.sources.schemas import HTTP_REQUESTS, PREDICTION_LOG, PREDICTION_REQUESTS
-from tasador.sources.tables import read_snapshot, table_path
+from tasador.sources.tables import table_path
 from tasador.streaming import jobs as J
 
 
@@ -25,10 +25,10 @@ def _state(spark: SparkSession, job: str, state: str | None) -> str:
 
 def run_request_metrics(spark: SparkSession, source: str, state: str) -> DataFrame:
     events = J.read_stream(spark, source, HTTP_REQUESTS)
-    q = J.start_upsert(J.request_metrics_stream(events), f"{state}/result", ["method", "route", "status_code"],
-                       f"{state}/checkpoint")
-    J.run_to_end(q)
-    return read_snapshot(spark, f"{state}/result")
+    J.run_to_end(events, J.once_per_event(state, "event_id", "ts", J.label_totals), f"{state}/checkpoint")
+    schema = J.label_totals(spark.createDataFrame([], HTTP_REQUESTS)).schema
+    totals = J.summed(J.BatchTable(spark, f"{state}/result").read(schema), list(MO.LABELS))
+    return totals.select(*MO.LABELS, F.col("duration_count").alias("requests"), "duration_sum", MO.bucket_array().alias("buckets"))
 
 
 def stream_request_metrics(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
@@ -40,10 +40,10 @@ def stream_request_metrics(spark: SparkSession, data_dir: str, state: str | None
 
 def run_minute_errors(spark: SparkSession, source: str, state: str) -> DataFrame:
     events = J.read_stream(spark, source, HTTP_REQUESTS)
-    q = J.start_upsert(J.minute_errors_stream(events), f"{state}/result", ["window_start", "route"],
-                       f"{state}/checkpoint")
-    J.run_to_end(q)
-    return read_snapshot(spark, f"{state}/result")
+    J.run_to_end(events, J.once_per_event(state, "event_id", "ts", J.minute_totals), f"{state}/checkpoint")
+    schema = J.minute_totals(spark.createDataFrame([], HTTP_REQUESTS)).schema
+    totals = J.summed(J.BatchTable(spark, f"{state}/result").read(schema), ["window_start", "route"])
+    return totals.withColumn("error_rate", F.col("server_errors") / F.col("requests"))
 
 
 def throughput_error_rate(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
@@ -54,18 +54,11 @@ def throughput_error_rate(spark: SparkSession, data_dir: str, state: str | None
     return out.select("window_start", "route", "requests", "server_errors", "client_errors", "error_rate")
 
 
-def run_scoring(spark: SparkSession, models: ServedModels, source: str, state: str,
-                lateness: str = "3 hours") -> DataFrame:
+def run_scoring(spark: SparkSession, models: ServedModels, source: str, state: str) -> DataFrame:
     requests = J.read_stream(spark, source, PREDICTION_REQUESTS)
-    r = J.dedup_events(J.with_event_time(requests, "received_at", lateness), "request_id").drop("__event_time")
-    accepted = SC.validate(r).where(F.col("accepted"))
-    rows = to_log_rows(models.score(accepted, with_versions=True))
-    q = (rows.withColumn("request_date", F.to_date("requested_at"))
-         .writeStream.format("parquet").outputMode("append").partitionBy("request_date")
-         .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True)
-         .start(f"{state}/prediction_log"))
-    J.run_to_end(q)
-    return spark.read.parquet(f"{state}/prediction_log").select(*PREDICTION_LOG.names)
+    sink = J.once_per_event(state, "request_id", "received_at", lambda new: score_accepted(new, models))
+    J.run_to_end(requests, sink, f"{state}/checkpoint")
+    return J.BatchTable(spark, f"{state}/result").read(PREDICTION_LOG)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

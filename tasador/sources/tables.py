@@ -33,6 +33,15 @@ def _fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` whose write was committed."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return [f.toString() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+
+
 def _snapshot_ids(spark: SparkSession, table: str) -> list[int]:
     fs, jpath, jvm = _fs(spark, table)
     if not fs.exists(jpath):

@@ -1,26 +1,22 @@
-"""Structured Streaming jobs: request metrics, per-minute error rates and
-request scoring.
-
-Each job reads a table folder as a file stream, drops redelivered events
-with ``dropDuplicatesWithinWatermark`` (state bounded by the lateness
-allowance), and writes with a checkpoint so a stopped query restarts where it
-left off.  Running aggregates go out in update mode through ``foreachBatch``
-into a keyed snapshot table: each batch carries absolute totals, so replaying
-a batch after a failure rewrites the same rows.  Scored requests go to the
-exactly-once Parquet file sink.
+"""Building blocks of the streaming jobs: file streams, tables that grow by one
+part per micro-batch, and a sink that passes every event on exactly once.
+
+However late an event or a redelivered copy comes, it is treated alike: seen
+ids are kept in a table by event date instead of in bounded stream state, and
+each micro-batch is compared with the dates it touches only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.operators import monitoring as MO
-from tasador.operators import tables as TB
-from tasador.sources.tables import read_snapshot, write_snapshot
+from tasador.sources.tables import committed_folders
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -41,61 +37,74 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(stream_path(spark, path))
 
 
-def with_event_time(df: DataFrame, ts: str, lateness: str) -> DataFrame:
-    """Event time as a zone-aware timestamp (watermarks need one), with a
-    watermark that keeps events up to ``lateness`` behind the newest."""
-    return df.withColumn("__event_time", F.col(ts).cast(T.TimestampType())).withWatermark("__event_time", lateness)
+class BatchTable:
+    """A Parquet table with one folder per micro-batch.
+
+    A batch is stored once: storing it again after a restart changes nothing,
+    and what a failed attempt left behind is never read."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _folders(self) -> dict[int, str]:
+        folders = committed_folders(self.spark, self.path)
+        return {int(f.rsplit("/batch-", 1)[1].split("-")[0]): f for f in sorted(folders, reverse=True)}
+
+    def store(self, df: DataFrame, batch: int, partition_by: str | None = None) -> None:
+        if batch not in self._folders():
+            writer = df.write.partitionBy(partition_by) if partition_by else df.write
+            writer.parquet(f"{self.path}/batch-{batch:012d}-{uuid.uuid4().hex[:8]}")
 
+    def read(self, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """All batches, or those before a given one."""
+        folders = [f for b, f in self._folders().items() if before is None or b < before]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        parts = self.spark.read.schema(schema).parquet(*folders)
+        return parts.select(*schema.names)
 
-def dedup_events(df: DataFrame, key: str) -> DataFrame:
-    """First copy of each key; redelivered copies within the lateness allowance are dropped."""
-    return df.dropDuplicatesWithinWatermark([key])
 
+def once_per_event(state: str, key: str, ts: str, result: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that stores ``result`` of each micro-batch's new
+    events in ``state``/result.
 
-def upsert_batches(table: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink merging each batch's rows into a keyed snapshot table."""
-    def sink(batch: DataFrame, epoch_id: int) -> None:
+    Copies of an event are equal rows, so they share its date.  A replayed
+    batch is compared with the batches before it, as it was the first time."""
+    def sink(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        current = read_snapshot(spark, table, batch.schema)
-        merged = batch if current is None else TB.keyed_upsert(current, batch, list(key))
-        write_snapshot(merged, table)
+        kind = batch.schema[key].dataType
+        seen = BatchTable(spark, f"{state}/seen")
+        events = batch.dropDuplicates([key]).withColumn("event_date", F.to_date(ts)).persist()
+        dates = [r[0] for r in events.select("event_date").distinct().collect()]
+        known = seen.read(T.StructType([T.StructField(key, kind), T.StructField("event_date", T.DateType())]), before=number)
+        new = events.join(known.where(F.col("event_date").isin(dates)).select(key), key, "left_anti")
+        BatchTable(spark, f"{state}/result").store(result(new.drop("event_date")), number)
+        seen.store(new.select(key, "event_date"), number, partition_by="event_date")
+        events.unpersist()
+
     return sink
 
 
-def run_to_end(query) -> None:
-    """Wait for an ``availableNow`` query to consume everything, then surface errors."""
+def run_to_end(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Feed the sink with everything that is there and not consumed yet."""
+    query = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def request_metrics_stream(events: DataFrame, lateness: str = "3 hours") -> DataFrame:
-    """Running per-label-set counters and cumulative duration buckets."""
-    e = dedup_events(with_event_time(events, "ts", lateness), "event_id")
-    e = e.withColumn("route", F.coalesce(F.col("route"), F.lit("unknown")))
-    g = e.groupBy(*MO.LABELS).agg(*MO.histogram_aggs("duration_s"))
-    return g.select(*MO.LABELS, F.col("duration_count").cast("bigint").alias("requests"), "duration_sum",
-                    MO.bucket_array().alias("buckets"))
-
-
-def minute_errors_stream(events: DataFrame, lateness: str = "3 hours") -> DataFrame:
-    """Requests and errors per event-time minute and route; a minute stays open
-    for revision as long as events may arrive that late."""
-    e = dedup_events(with_event_time(events, "ts", lateness), "event_id")
-    e = e.withColumn("route", F.coalesce(F.col("route"), F.lit("unknown")))
-    g = e.groupBy(F.window("__event_time", "1 minute").alias("w"), "route").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status_code") >= 500).alias("server_errors"),
-        F.count_if(F.col("status_code").between(400, 499)).alias("client_errors"))
-    return g.select(F.col("w.start").cast(T.TimestampNTZType()).alias("window_start"), "route",
-                    F.col("requests").cast("bigint"), F.col("server_errors").cast("bigint"),
-                    F.col("client_errors").cast("bigint"),
-                    (F.col("server_errors") / F.col("requests")).alias("error_rate"))
-
-
-def start_upsert(df: DataFrame, table: str, key: Sequence[str], checkpoint: str, name: str | None = None):
-    w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_batches(table, key)).trigger(availableNow=True))
-    if name:
-        w = w.queryName(name)
-    return w.start()
+def label_totals(events: DataFrame) -> DataFrame:
+    """Counts and duration buckets per label set, which add up over batches."""
+    events = events.withColumn("route", F.coalesce("route", F.lit("unknown")))
+    return events.groupBy(*MO.LABELS).agg(*MO.histogram_aggs("duration_s"))
+
+
+def minute_totals(events: DataFrame) -> DataFrame:
+    """Requests and errors per event-time minute and route."""
+    events = events.withColumn("route", F.coalesce("route", F.lit("unknown")))
+    return MO.minute_errors(events).drop("error_rate")
+
+
+def summed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The parts of all batches as one row per key."""
+    return parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in parts.columns if c not in keys))

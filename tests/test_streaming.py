@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tasador.operators import monitoring as MO
 from tasador.plans import serving as SV
 from tasador.plans import streams as SM
+from tasador.streaming import jobs as J
 
 
 def _split_source(spark, data_dir, table, key, folder):
@@ -76,3 +77,37 @@ def test_stream_scoring_equals_batch_and_restarts(spark, sf001, tmp_path):
     cols = [c for c in batch.columns if c != "latency_ms"]
     assert out.count() == out.select("id").distinct().count() == batch.count()
     assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_events_of_any_lateness_count_once(spark, sf001, tmp_path):
+    """The newer half comes first; after a restart the older half follows,
+    with copies of rows from both, one of them exactly three hours late."""
+    models = SV.ServedModels(spark, sf001, frozen=True)
+    for table, key, ts, run, batch in (
+            ("http_requests", "event_id", "ts", SM.run_minute_errors, lambda df: MO.minute_errors(MO.request_events(df))),
+            ("http_requests", "event_id", "ts", SM.run_request_metrics,
+             lambda df: J.label_totals(MO.request_events(df)).select(*MO.LABELS, "duration_count")),
+            ("prediction_requests", "request_id", "received_at", lambda s, src, st: SM.run_scoring(s, models, src, st),
+             lambda df: SV.score_accepted(df.dropDuplicates(["request_id"]), models))):
+        src, state = (str(tmp_path / f"{run.__name__}-{table}-{x}") for x in ("source", "state"))
+        df = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+        newest = df.agg(F.max(ts)).first()[0]
+        late = df.orderBy(key).limit(1).withColumn(key, F.lit(-1).cast("long")).withColumn(
+            ts, (F.lit(newest) - F.expr("interval 3 hours")).cast("timestamp_ntz"))
+        middle = df.orderBy(ts).limit(df.count() // 2).agg(F.max(ts)).first()[0]
+        df.where(F.col(ts) > F.lit(middle)).write.parquet(f"{src}/part1")
+        run(spark, f"{src}/*/*.parquet", state)
+        df.where(F.col(ts) <= F.lit(middle)).union(late).union(df.orderBy(F.desc(ts)).limit(50)).write.parquet(f"{src}/part2")
+        got, want = run(spark, f"{src}/*/*.parquet", state), batch(df.union(late))
+        columns = [c for c in ("id", "window_start", *MO.LABELS, "requests", "server_errors", "surface") if c in got.columns]
+        want = want.withColumnRenamed("duration_count", "requests").select(*columns)
+        assert sorted(map(repr, got.select(*columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    state = str(tmp_path)
+    rows = spark.createDataFrame([(1, "2020-01-01"), (2, "2020-01-02")], "k long, t string")
+    sink = J.once_per_event(state, "k", "t", lambda new: new)
+    for batch, number in ((rows, 0), (rows, 0), (rows.union(rows.select(F.lit(3), "t")), 1), (rows.union(rows.select(F.lit(3), "t")), 1)):
+        sink(batch, number)
+    assert sorted(r.k for r in J.BatchTable(spark, f"{state}/result").read(rows.schema).collect()) == [1, 2, 3]
