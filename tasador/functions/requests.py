@@ -12,10 +12,21 @@ NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 ACCEPTED_SEGMENTS = ("Venta", "Alquiler")
 
 
+#: A decimal number as JSON and forms write it; a cast alone would also read
+#: "120d", "0x1p3" or "Infinity".
+DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parsed_body(body: str | Column) -> Column:
-    """The body as a variant; NULL when it is not valid JSON."""
+    """The body as a variant; NULL when it is not one valid JSON value.
+
+    The parser stops at the end of the first value.  What follows it would have
+    to end an array and an object alike to pass both tests, so only blanks do.
+    A body that repeats a field is ambiguous and counts as invalid."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    whole = (F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"x":'), b, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(b))
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -32,7 +43,8 @@ def number_field(v: Column, name: str) -> Column:
     t = _field_type(v, name)
     is_num = t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
     as_num = F.try_variant_get(v, f"$.{name}", "double")
-    from_text = F.try_variant_get(v, f"$.{name}", "string").try_cast("double")
+    text = F.try_variant_get(v, f"$.{name}", "string")
+    from_text = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     value = F.when(is_num, as_num).when(t == "STRING", from_text)
     return F.when(~F.isnan(value), value)
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tasador.functions.columns import safe_div
+from tasador.session import materialize
 
 
 def group_sums(df: DataFrame, keys: Sequence[str], x: str) -> DataFrame:
@@ -25,6 +26,12 @@ def group_sums(df: DataFrame, keys: Sequence[str], x: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(x).alias("__S"), F.count(x).alias("__n"))
 
 
+def _fitted(stats: DataFrame) -> DataFrame:
+    """Statistics of one row per group, written first: Spark then sees how small
+    they are and joins without shuffling all rows by a segment or district."""
+    return materialize(stats, "fitted")
+
+
 def segment_means(df: DataFrame, segment: str, x: str) -> DataFrame:
     return df.groupBy(segment).agg(F.avg(x).alias("__g"), F.count(F.lit(1)).alias("__seg_rows"))
 
@@ -32,7 +39,7 @@ def segment_means(df: DataFrame, segment: str, x: str) -> DataFrame:
 def leakage_diagnostic(df: DataFrame, segment: str, group: str, x: str) -> DataFrame:
     """Adds ``group_mean`` S/n, ``loo_mean`` (S-x)/(n-1) (NULL for singletons)
     and ``gap_pct`` = |group_mean - loo_mean| / loo_mean * 100."""
-    s = group_sums(df, [segment, group], x)
+    s = _fitted(group_sums(df, [segment, group], x))
     j = df.join(s, [segment, group], "left")
     gm = safe_div(F.col("__S"), F.col("__n"))
     loo = F.when(F.col("__n") > 1, safe_div(F.col("__S") - F.col(x), F.col("__n") - 1))
@@ -47,8 +54,8 @@ def smoothed_loo_encode(df: DataFrame, segment: str, group: str, x: str, out: st
     gets g.  Statistics come from ``fit_on`` (default: ``df`` itself), whose
     rows must include every row of ``df``."""
     base = fit_on if fit_on is not None else df
-    s = group_sums(base, [segment, group], x)
-    g = segment_means(base, segment, x).select(segment, "__g")
+    s = _fitted(group_sums(base, [segment, group], x))
+    g = _fitted(segment_means(base, segment, x).select(segment, "__g"))
     j = df.join(s, [segment, group], "left").join(g, segment, "left")
     enc = safe_div(F.col("__S") - F.col(x) + F.lit(float(k)) * F.col("__g"),
                    F.col("__n") - 1 + F.lit(float(k)))
@@ -68,7 +75,7 @@ def target_lookup_fit(train: DataFrame, segment: str, group: str, x: str, k: flo
     fallback = g.select(segment, F.lit(None).cast(T.StringType()).alias(group_out),
                         F.col("__seg_rows").cast("bigint").alias("n"), F.col("__g").alias("segment_mean"),
                         F.col("__g").alias("encoded"))
-    return fitted.unionByName(fallback)
+    return _fitted(fitted.unionByName(fallback))
 
 
 def target_lookup_apply(df: DataFrame, lookup: DataFrame, segment: str, group: str, out: str = "encoded",
@@ -108,38 +115,33 @@ def encode_with_vocabulary(df: DataFrame, vocab: DataFrame, keys: dict[str, str]
     return df.join(v, cond, "left").select(*[df[c] for c in df.columns], F.col(out))
 
 
-MAX_DOMAIN = 100_000
-
-
 def category_domains(df: DataFrame, columns: dict[str, str]) -> dict[str, list[str]]:
-    """Distinct non-NULL values per column, in code-point order.
-
-    A domain is as large as the category count, not the data; it is checked
-    against ``MAX_DOMAIN`` before it is brought to the driver as a fitted
-    encoder, the way MLlib's indexers hold their labels.
-    """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(s).alias("value")) for n, s in columns.items()
-    ])).alias("r")).select("r.*").where(F.col("value").isNotNull()).distinct()
-    sizes = dict(stacked.groupBy("column_name").count().collect())
-    too_big = {c: n for c, n in sizes.items() if n > MAX_DOMAIN}
-    if too_big:
-        raise ValueError(f"category domains too large for indicator columns: {too_big}")
-    rows = stacked.groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("values")).collect()
-    found = {r["column_name"]: list(r["values"]) for r in rows}
+    """Distinct non-NULL values per column, in code-point order, as a fitted
+    encoder of a model with one input per value."""
+    rows = category_vocabulary(df.withColumn("__seg", F.lit(0)), "__seg", columns).groupBy("column_name").agg(
+        F.sort_array(F.collect_list(F.struct("code", "value"))).alias("values")).collect()
+    found = {r["column_name"]: [v["value"] for v in r["values"]] for r in rows}
     return {n: found.get(n, []) for n in columns}
 
 
-def _indicator(src: str):
-    return lambda v: F.when(F.col(src).isNotNull() & (v == F.col(src)), F.lit(1)).otherwise(F.lit(0))
+def one_hot(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """0/1 indicator arrays in place of the input columns, one entry per value
+    found in ``df``, in code-point order; a NULL value gives all zeros.
+
+    The code of a value is joined, and its array built from that and the number
+    of values, so no value passes through the driver."""
+    vocab = _fitted(category_vocabulary(df.withColumn("__seg", F.lit(0)), "__seg", columns))
+    sizes = {r["column_name"]: r["n"] for r in vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = df.withColumn("__seg", F.lit(0))
+    for name, source in columns.items():
+        out = encode_with_vocabulary(out, vocab, {"__seg": "__seg"}, name, source, f"__code_{name}")
+    arrays = [F.transform(F.sequence(F.lit(1), F.lit(sizes[n])), _is_code(f"__code_{n}")) if sizes.get(n) else F.array().cast("array<int>")
+              for n in columns]
+    return out.select(*(c for c in df.columns if c not in columns.values()), *(a.alias(n) for a, n in zip(arrays, columns)))
 
 
-def one_hot(df: DataFrame, columns: dict[str, str], domains: dict[str, list[str]]) -> DataFrame:
-    """0/1 indicator arrays, one entry per domain value in domain order; a
-    NULL value gives all zeros."""
-    return df.select(*df.columns, *[
-        F.transform(F.array(*[F.lit(v) for v in domains[name]]).cast("array<string>"), _indicator(src))
-        .alias(name) for name, src in columns.items()])
+def _is_code(code: str):
+    return lambda place: F.coalesce((F.col(code) == place - 1).cast("int"), F.lit(0))
 
 
 def unseen_values(train: DataFrame, test: DataFrame, segment: str, columns: dict[str, str]) -> DataFrame:

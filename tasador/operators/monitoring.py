@@ -71,3 +71,26 @@ def minute_errors(events: DataFrame, ts: str = "ts") -> DataFrame:
     return g.select("window_start", "route", F.col("requests").cast("bigint"),
                     F.col("server_errors").cast("bigint"), F.col("client_errors").cast("bigint"),
                     (F.col("server_errors") / F.col("requests")).alias("error_rate"))
+
+
+def latency_percentiles(events: DataFrame, ts: str = "ts", duration: str = "duration_s",
+                        qs: Sequence[tuple[int, str]] = ((50, "p50_s"), (95, "p95_s"), (99, "p99_s"))) -> DataFrame:
+    """Latency percentiles per hour and label set, read off the histogram.
+
+    A percentile lies in the first bucket whose cumulative count reaches it, at
+    a place in proportion to the counts around it.  Ranks are compared in whole
+    numbers (hundredths of a request).  Past the last bound it is that bound."""
+    g = events.groupBy(F.date_trunc("hour", ts).alias("hour"), *LABELS).agg(*histogram_aggs(duration))
+    bounds, counts = (0.0, *LATENCY_BOUNDS), [F.lit(0), *(F.col(f"__b{i}") for i in range(len(LATENCY_BOUNDS)))]
+
+    def percentile(q: int):
+        rank, value = F.lit(q) * F.col("duration_count"), None
+        for i in range(1, len(bounds)):
+            inside = F.lit(bounds[i - 1]) + F.lit(bounds[i] - bounds[i - 1]) * F.try_divide(
+                rank / 100 - counts[i - 1], counts[i] - counts[i - 1])
+            reached = counts[i] * 100 >= rank
+            value = F.when(reached, inside) if value is None else value.when(reached, inside)
+        return value.otherwise(F.lit(bounds[-1]))
+
+    return g.select("hour", *LABELS, F.col("duration_count").cast("bigint").alias("requests"),
+                    *(percentile(q).alias(name) for q, name in qs))

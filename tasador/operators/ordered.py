@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tasador.session import materialize
+
 
 def ordered_prefix(df: DataFrame, by: Sequence[str], order_col: str, sum_cols: Sequence[str],
                    n_ranges: int = 256, accuracy: int = 10000) -> DataFrame:
@@ -44,41 +46,21 @@ def ordered_prefix(df: DataFrame, by: Sequence[str], order_col: str, sum_cols: S
 
 
 
-# Groups with at most this many distinct values get Spark's ``percentile``
-# over (value, count) pairs, which holds the group's distinct values in one
-# task; wider groups get order statistics selected from running counts.
-MAX_DISTINCT_IN_TASK = 1_000_000
-
-
-def group_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float],
-                    max_distinct_in_task: int = MAX_DISTINCT_IN_TASK) -> DataFrame:
+def group_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
     """Per group: ``n`` (non-NULL values) and ``q0``, ``q1``, ... the exact
     quantiles, linearly interpolated at position q*(n-1).
 
-    Repeated values are first collapsed to (value, count) pairs.  Each group
-    then takes one of two exact paths, decided per group inside the plan: a
-    group with few distinct values is handed to ``percentile`` in one task; a
-    wider one has the order statistics at floor and ceil of each position
-    selected from running counts in value order, so no task holds it whole.
-    When no group is wide, adaptive execution drops the second path once its
-    (empty) input is known.
+    Repeated values are first collapsed to (value, count) pairs, which are
+    written once.  The order statistics at floor and ceil of each position are
+    then selected from running counts in value order, so no task holds a
+    group, whatever its size.
     """
     by = list(by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__w"))
-    if not by:
-        counts = counts.withColumn("__all", F.lit(0))
-        return _two_paths(counts, ["__all"], value, qs, max_distinct_in_task).drop("__all")
-    return _two_paths(counts, by, value, qs, max_distinct_in_task)
-
-
-def _two_paths(counts: DataFrame, by: list[str], value: str, qs: Sequence[float], limit: int) -> DataFrame:
-    widths = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("__d"))
-    narrow = join_on_keys(counts, widths.where(F.col("__d") <= limit).select(*by), by, "left_semi")
-    wide = join_on_keys(counts, widths.where(F.col("__d") > limit).select(*by), by, "left_semi")
-    arr = F.array(*[F.lit(float(q)) for q in qs])
-    g = narrow.groupBy(*by).agg(F.sum("__w").alias("n"), F.percentile(F.col(value), arr, F.col("__w")).alias("__q"))
-    in_task = g.select(*by, F.col("n").cast("bigint"), *[F.col("__q")[i].alias(f"q{i}") for i in range(len(qs))])
-    return in_task.unionByName(select_quantiles(wide, by, value, qs))
+    if by:
+        return select_quantiles(materialize(counts, "value_counts"), by, value, qs)
+    counts = materialize(counts.withColumn("__all", F.lit(0)), "value_counts")
+    return select_quantiles(counts, ["__all"], value, qs).drop("__all")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

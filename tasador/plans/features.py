@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tasador.operators import features as FE
 from tasador.operators import splits as SP
 from tasador.plans import preset as P
+from tasador.session import materialize
 
 CATEGORY_COLUMNS = {"district": P.DISTRICT, "property_type": "property_type"}
 
@@ -24,8 +25,9 @@ def feature_rows(clean: DataFrame) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District, surface, types, smoothed leave-one-out price per m2 and the label."""
-    return feature_rows(P.clean(spark, data_dir))
+    """District, surface, types, smoothed leave-one-out price per m2 and the
+    label, stored as a table."""
+    return materialize(feature_rows(P.clean(spark, data_dir)), "feature_table")
 
 
 def leakage_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,4 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.plans.store import training_rows
     rows = training_rows(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS))
     cols = {"district_onehot": "district", "property_type_onehot": "property_type"}
-    domains = FE.category_domains(rows, cols)
-    return FE.one_hot(rows.select("id", "district", "property_type"), cols, domains).select(
-        "id", "district_onehot", "property_type_onehot")
+    return FE.one_hot(rows.select("id", "district", "property_type"), cols)

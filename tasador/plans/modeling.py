@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tasador.plans import preset as P
 from tasador.plans.features import fold_safe, out_of_time
 from tasador.session import materialize, run_folder
 from tasador.sources.schemas import RUN_METRICS
-from tasador.sources.tables import read_table
+from tasador.sources.tables import path_exists, read_table
 
 FIT_THREADS = 8
 
@@ -129,8 +130,13 @@ def _fit_segments(rows: DataFrame, spec=BASE_SPEC, params=DEFAULT_PARAMS, split_
     return dict(_parallel(fit, list(P.SEGMENTS)))
 
 
-def _next_versions(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    versions = read_table(spark, data_dir, "model_versions")
+def _next_versions(spark: SparkSession, data_dir: str, registry: str | None = None) -> dict[str, str]:
+    """One more than the greatest version of each model, in the stored table
+    and in the registry that is written to."""
+    versions = read_table(spark, data_dir, "model_versions").select("model_name", "version")
+    own = f"{registry}/model_versions"
+    if registry and path_exists(spark, own):
+        versions = versions.union(spark.read.parquet(own).select("model_name", "version"))
     top = {r["model_name"]: r["v"] for r in versions.groupBy("model_name").agg(
         F.max(F.col("version").try_cast(T.LongType())).alias("v")).collect()}
     return {name: str(int(top.get(name) or 0) + 1) for name in P.MODEL_NAMES.values()}
@@ -166,7 +172,7 @@ def train_segment_models(spark: SparkSession, data_dir: str, registry: str | Non
     model, vocabulary, run metrics and a new version."""
     registry = registry or run_folder(spark, "registry")
     rows, models, scored = _train_and_score(spark, data_dir)
-    versions = _next_versions(spark, data_dir)
+    versions = _next_versions(spark, data_dir, registry)
     metrics = _run_metrics(rows, scored)
     name = F.create_map(*[x for s, n in P.MODEL_NAMES.items() for x in (F.lit(s), F.lit(n))])
     ver = F.create_map(*[x for s, n in P.MODEL_NAMES.items() for x in (F.lit(s), F.lit(versions[n]))])
@@ -296,20 +302,18 @@ def holdout_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.plans.store import training_rows
     rows = training_rows(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS))
     rows = materialize(SP.three_way_split(rows, P.SEGMENT, "id", 0.4, 0.5, P.SPLIT_SEED))
-    configs = [(seg, d, w, s) for seg in P.SEGMENTS for d in GRID_DEPTHS for w in GRID_CHILD_WEIGHTS
-               for s in GRID_SUBSAMPLES]
-
-    def fit(cfg):
-        seg, d, w, s = cfg
-        params = replace(DEFAULT_PARAMS, max_depth=d, min_child_weight=w, subsample=s)
-        tr = rows.where((F.col(P.SEGMENT) == seg) & (F.col("split") == "train"))
-        va = rows.where((F.col(P.SEGMENT) == seg) & (F.col("split") == "validation") & (F.col("price_usd") > 0))
-        model = TN.fit_segment_model(tr, BASE_SPEC, params)
-        return model.predict(va).select(P.SEGMENT, F.lit(d).alias("max_depth"), F.lit(w).alias("min_child_weight"),
-                                        F.lit(float(s)).alias("subsample"), "price_usd", "yhat")
-
-    scored = _union(_parallel(fit, configs))
-    m = _metrics_rows(scored, [P.SEGMENT, "max_depth", "min_child_weight", "subsample"])
+    splits = dict(_parallel(lambda seg: (seg, TN.prepare_split(
+        rows.where((F.col(P.SEGMENT) == seg) & (F.col("split") == "train")),
+        rows.where((F.col(P.SEGMENT) == seg) & (F.col("split") == "validation")), BASE_SPEC)), P.SEGMENTS))
+    configs = list(product(P.SEGMENTS, GRID_DEPTHS, GRID_CHILD_WEIGHTS, GRID_SUBSAMPLES))
+
+    def evaluate(config):
+        seg, depth, weight, subsample = config
+        m = splits[seg].evaluate(replace(DEFAULT_PARAMS, max_depth=depth, min_child_weight=weight, subsample=subsample))
+        return seg, depth, weight, float(subsample), m["r2"], m["mape_pct"]
+
+    m = spark.createDataFrame(_parallel(evaluate, configs), f"{P.SEGMENT} string, max_depth int, min_child_weight int, "
+                              "subsample double, r2 double, mape_pct double")
     w = Window.partitionBy(P.SEGMENT).orderBy(F.asc("mape_pct"), F.asc("max_depth"), F.desc("min_child_weight"),
                                               F.desc("subsample"))
     ranked = m.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -330,29 +334,34 @@ def _fold_encode(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFram
     return tr.drop("x", P.DISTRICT), te.drop("x", P.DISTRICT)
 
 
+def _prepared(train: DataFrame, test: DataFrame, with_avg: bool) -> TN.PreparedSplit:
+    """Both sides encoded once, with the fold-safe district price if asked for."""
+    if with_avg:
+        return TN.prepare_split(*_fold_encode(train, test), WITH_AVG)
+    return TN.prepare_split(train, test, BASE_SPEC)
+
+
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five-fold CV per config and segment, refitting the encoder in each fold."""
     from tasador.plans.store import training_rows
     rows = training_rows(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS)).drop("district_avg_price_per_m2")
     rows = materialize(SP.kfold_assign(rows, P.SEGMENT, "id", k, P.SPLIT_SEED))
-    jobs = [(seg, d, w, avg, f) for seg in P.SEGMENTS for (d, w) in CV_CONFIGS for avg in (True, False)
-            for f in range(k)]
+    frames = list(product(P.SEGMENTS, range(k), (True, False)))
 
-    def fit(job):
-        seg, d, w, avg, f = job
-        seg_rows = rows.where(F.col(P.SEGMENT) == seg)
-        tr, te = seg_rows.where(F.col("fold") != f), seg_rows.where((F.col("fold") == f) & (F.col("price_usd") > 0))
-        spec = BASE_SPEC
-        if avg:
-            tr, te = _fold_encode(tr, te)
-            spec = WITH_AVG
-        params = replace(DEFAULT_PARAMS, max_depth=d, min_child_weight=w)
-        model = TN.fit_segment_model(tr, spec, params)
-        return model.predict(te).select(P.SEGMENT, F.lit(d).alias("max_depth"), F.lit(w).alias("min_child_weight"),
-                                        F.lit(avg).alias("with_avg"), F.lit(f).alias("fold"), "price_usd", "yhat")
+    def prepare(frame):
+        seg, fold, avg = frame
+        own = rows.where(F.col(P.SEGMENT) == seg)
+        return _prepared(own.where(F.col("fold") != fold), own.where(F.col("fold") == fold), avg)
 
-    scored = _union(_parallel(fit, jobs))
-    m = _metrics_rows(scored, [P.SEGMENT, "max_depth", "min_child_weight", "with_avg", "fold"])
+    splits = dict(zip(frames, _parallel(prepare, frames)))
+
+    def evaluate(job):
+        frame, (depth, weight) = job
+        m = splits[frame].evaluate(replace(DEFAULT_PARAMS, max_depth=depth, min_child_weight=weight))
+        return *frame, depth, weight, m["r2"], m["mape_pct"]
+
+    m = spark.createDataFrame(_parallel(evaluate, list(product(frames, CV_CONFIGS))), f"{P.SEGMENT} string, fold int, with_avg boolean, "
+                              "max_depth int, min_child_weight int, r2 double, mape_pct double")
     g = m.groupBy(P.SEGMENT, "max_depth", "min_child_weight", "with_avg").agg(
         F.sort_array(F.collect_list(F.struct("fold", "r2"))).alias("__f"),
         F.avg("r2").alias("r2_mean"), F.stddev_pop("r2").alias("r2_std"), F.avg("mape_pct").alias("mape_mean"))
@@ -392,22 +401,15 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     base = materialize(training_rows(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS))
                        .drop("district_avg_price_per_m2"))
     splits = {seed: SP.train_test_split(base, P.SEGMENT, "id", 0.2, seed) for seed in ABLATION_SEEDS}
-    jobs = [(seg, seed, avg) for seg in P.SEGMENTS for seed in ABLATION_SEEDS for avg in (True, False)]
+    jobs = list(product(P.SEGMENTS, ABLATION_SEEDS, (True, False)))
 
-    def fit(job):
+    def evaluate(job):
         seg, seed, avg = job
-        r = splits[seed].where(F.col(P.SEGMENT) == seg)
-        tr, te = r.where(F.col("split") == "train"), r.where((F.col("split") == "test") & (F.col("price_usd") > 0))
-        spec = BASE_SPEC
-        if avg:
-            tr, te = _fold_encode(tr, te)
-            spec = WITH_AVG
-        model = TN.fit_segment_model(tr, spec, DEFAULT_PARAMS)
-        return model.predict(te).select(P.SEGMENT, F.lit(seed).alias("seed"), F.lit(avg).alias("with_avg"),
-                                        "price_usd", "yhat")
+        own = splits[seed].where(F.col(P.SEGMENT) == seg)
+        m = _prepared(own.where(F.col("split") == "train"), own.where(F.col("split") == "test"), avg).evaluate(DEFAULT_PARAMS)
+        return *job, m["n"], m["r2"]
 
-    scored = _union(_parallel(fit, jobs))
-    m = _metrics_rows(scored, [P.SEGMENT, "seed", "with_avg"])
+    m = spark.createDataFrame(_parallel(evaluate, jobs), f"{P.SEGMENT} string, seed int, with_avg boolean, n long, r2 double")
     g = m.groupBy(P.SEGMENT, "seed").agg(
         F.max(F.when(~F.col("with_avg"), F.col("n"))).alias("n_test"),
         F.max(F.when(F.col("with_avg"), F.col("r2"))).alias("r2_with"),

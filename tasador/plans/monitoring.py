@@ -8,12 +8,11 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tasador.operators import monitoring as MO
-from tasador.operators import retrieval as R
 from tasador.operators import scoring as SC
 from tasador.plans import preset as P
-from tasador.session import materialize
+from tasador.session import materialize, run_folder
 from tasador.sources.schemas import RUN_METRICS
-from tasador.sources.tables import read_table
+from tasador.sources.tables import read_table, write_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +24,11 @@ def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.request_counts(_events(spark, data_dir))
 
 
+def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p50, p95 and p99 request latency per hour and label set."""
+    return MO.latency_percentiles(_events(spark, data_dir))
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative request-duration histogram per label set."""
     return MO.latency_histogram(_events(spark, data_dir))
@@ -66,11 +70,6 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id", "model_name", "started_at", "status", "params", "version", *RUN_METRICS)
 
 
-# Largest registry broadcast as validity intervals (a registry holds a few
-# versions per model; beyond this the as-of join by union and window is used).
-MAX_BROADCAST_VERSIONS = 100_000
-
-
 def version_live_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged prediction, the registry version newest at request time."""
     log = read_table(spark, data_dir, "prediction_log")
@@ -79,19 +78,15 @@ def version_live_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     # One registry row per (model, time): ties at the same instant go to the larger version.
     reg = versions.groupBy("model_name", "created_at").agg(
         F.max_by(F.col("version"), _version_int()).alias("live_version"))
-    n_reg = reg.count()
-    if n_reg <= MAX_BROADCAST_VERSIONS:
-        # Non-overlapping [created_at, next created_at) intervals per model:
-        # each log row matches exactly one interval, no pairs are formed.
-        w = Window.partitionBy("model_name").orderBy("created_at")
-        iv = reg.select("model_name", F.col("live_version"), F.col("created_at").alias("live_since"),
-                        F.lead("created_at").over(w).alias("__until"))
-        cond = ((log["model_name"] == iv["model_name"]) & (log["requested_at"] >= iv["live_since"])
-                & (iv["__until"].isNull() | (log["requested_at"] < iv["__until"])))
-        j = log.join(F.broadcast(iv), cond, "left").select(log["*"], "live_version", "live_since")
-    else:
-        j = R.point_in_time_join(log, reg.withColumn("live_since", F.col("created_at")), "model_name",
-                                 "requested_at", "created_at", ["live_version", "live_since"])
+    # Non-overlapping [created_at, next created_at) intervals per model: each
+    # log row matches exactly one, no pairs are formed.  They are written first,
+    # so that Spark knows how small they are when it plans the join.
+    w = Window.partitionBy("model_name").orderBy("created_at")
+    iv = materialize(reg.select("model_name", "live_version", F.col("created_at").alias("live_since"),
+                                F.lead("created_at").over(w).alias("__until")), "live_versions")
+    cond = ((log["model_name"] == iv["model_name"]) & (log["requested_at"] >= iv["live_since"])
+            & (iv["__until"].isNull() | (log["requested_at"] < iv["__until"])))
+    j = log.join(iv, cond, "left").select(log["*"], "live_version", "live_since")
     matches = F.when(F.col("live_version").isNotNull(), _version_int("model_version") == _version_int("live_version"))
     return j.select("id", "requested_at", "model_name", F.col("model_version").alias("logged_version"),
                     "live_version", "live_since", matches.alias("matches"))
@@ -119,10 +114,52 @@ def drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Per-segment drift verdicts, written as a report table when ``out`` is given."""
+    """Per-segment drift verdicts, written as a report table and read from it."""
     from tasador.operators import drift as DR
     report = DR.drift_report(drift_scores(spark, data_dir), P.SEGMENT)
-    if out:
-        report.write.mode("overwrite").parquet(out)
-        return spark.read.parquet(out)
-    return report
+    return write_table(report, out or f"{run_folder(spark, 'drift_report')}/report.parquet")
+
+
+def serve_and_monitor(spark: SparkSession, data_dir: str, log_table: str | None = None) -> DataFrame:
+    """Score new requests into the prediction log and compare the whole log
+    with the training features, per segment.
+
+    Without ``log_table`` the stored log is first copied to a folder of this
+    run.  A second run on the same log appends nothing."""
+    from tasador.operators import drift as DR
+    from tasador.plans.features import build_feature_table
+    from tasador.plans.serving import append_to_log, score_requests
+    if log_table is None:
+        log_table = f"{run_folder(spark, 'prediction_log')}/prediction_log"
+        append_to_log(read_table(spark, data_dir, "prediction_log"), log_table)
+    count = lambda df, name: df.groupBy(P.SEGMENT).agg(F.count(F.lit(1)).alias(name))
+    stored = materialize(count(spark.read.parquet(log_table), "n_stored"), "stored_counts")
+    added = count(score_requests(spark, data_dir, log_table), "n_appended")
+    columns = [P.SEGMENT, *DRIFT_COLUMNS]
+    reference = build_feature_table(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS)).select(*columns)
+    current = materialize(spark.read.parquet(log_table).where(F.col(P.SEGMENT).isin(*P.SEGMENTS)).select(*columns), "drift_current")
+    report = DR.drift_report(DR.drift_scores(reference, current, P.SEGMENT, DRIFT_COLUMNS, numeric=["surface"]), P.SEGMENT)
+    found = report.join(stored, P.SEGMENT, "left").join(added, P.SEGMENT, "left")
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return write_table(found.select(P.SEGMENT, "n_reference", n("n_stored"), n("n_appended"), "n_current", "n_drifted",
+                                    "drifted_columns", "dataset_drifted"), f"{run_folder(spark, 'drift_report')}/report.parquet")
+
+
+def served_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the served predictions lie from the asked prices, per segment
+    and listing month."""
+    from tasador.operators.ordered import group_quantiles, join_on_keys
+    from tasador.plans.features import build_feature_table
+    from tasador.plans.serving import ServedModels
+    rows = build_feature_table(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS))
+    y, p = F.col("price_usd"), F.col("predicted_price_usd")
+    keys = [P.SEGMENT, "month"]
+    scored = materialize(ServedModels(spark, data_dir).score(rows).select(
+        P.SEGMENT, F.trunc("created_on", "month").alias("month"), "version", (y - p).alias("off"), F.abs(y).alias("size"),
+        F.when(y > 0, p / y).alias("ratio")), "served_errors")
+    errors = scored.groupBy(*keys).agg(
+        F.max("version").alias("model_version"), F.count(F.lit(1)).alias("n"), F.avg(F.abs("off")).alias("mae"),
+        F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse"),
+        (F.avg(F.abs("off") / F.greatest("size", F.lit(2.220446049250313e-16))) * 100).alias("mape_pct"))
+    ratio = group_quantiles(scored, keys, "ratio", [0.5]).select(*keys, F.col("q0").alias("median_ratio"))
+    return join_on_keys(errors, ratio, keys, "left")

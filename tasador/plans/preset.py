@@ -82,7 +82,7 @@ def clean_stages(raw: DataFrame) -> CleanStages:
     bounds = materialize(C.fit_group_quantile_bounds(currency, SEGMENT, "price_usd", *PRICE_TRIM), "price_bounds")
     trimmed = C.trim_group_quantiles(currency, bounds, SEGMENT, "price_usd")
     floored = C.filter_min_value(trimmed, "surface", MIN_SURFACE)
-    centroids = C.fit_group_means(floored, DISTRICT, ["lat", "lon"])
+    centroids = materialize(C.fit_group_means(floored, DISTRICT, ["lat", "lon"]), "centroids")
     imputed = C.impute_group_mean(floored, centroids, DISTRICT, ["lat", "lon"])
     return CleanStages(raw, scope, dedup, complete, currency, bounds, trimmed, floored, centroids, imputed)
 
@@ -92,8 +92,9 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean listings: raw columns plus ``surface`` and ``price_usd``."""
-    return clean_stages(raw_listings(spark, data_dir)).geo_impute
+    """Clean listings: raw columns plus ``surface`` and ``price_usd``, stored as
+    a table, so that the statistics fitted on it don't run the cleaning again."""
+    return materialize(clean_stages(raw_listings(spark, data_dir)).geo_impute, "clean_listings")
 
 
 def unit_price(df: DataFrame, out: str = "x") -> DataFrame:

@@ -13,7 +13,7 @@ from tasador.plans import preset as P
 from tasador.plans.features import build_feature_table
 from tasador.session import materialize, run_folder
 from tasador.sources.schemas import PREDICTION_LOG
-from tasador.sources.tables import read_table
+from tasador.sources.tables import path_exists, read_table
 
 CODE_COLUMNS = {"district_code": "district", "property_type_code": "property_type"}
 TREE_FEATURES = {"district": "district_code", "surface": "surface", "property_type": "property_type_code"}
@@ -74,27 +74,30 @@ def score_accepted(requests: DataFrame, models: ServedModels) -> DataFrame:
     return to_log_rows(models.score(v))
 
 
-def append_to_log(rows: DataFrame, log_table: str) -> None:
-    """Append rows to the prediction log, partitioned by request date.
+def append_to_log(rows: DataFrame, log_table: str) -> DataFrame:
+    """Append the rows whose id the prediction log doesn't hold yet, and return
+    them.
 
-    No shuffle: requests are read in arrival order, so each task covers a
-    short time span and writes files for the few dates in it (the writer
-    sorts its rows by date locally)."""
-    (rows.withColumn("request_date", F.to_date("requested_at"))
-     .write.mode("append").partitionBy("request_date").parquet(log_table))
-
-
-def read_log(spark: SparkSession, log_table: str) -> DataFrame:
-    return spark.read.parquet(log_table).select(*PREDICTION_LOG.names)
+    The log is partitioned by request date, and only the dates of the rows are
+    compared.  Rows are dealt out by date before they are written, large dates
+    over several tasks, so that each date gets few files."""
+    spark = rows.sparkSession
+    rows = rows.withColumn("request_date", F.to_date("requested_at"))
+    if path_exists(spark, log_table):
+        dates = [r[0] for r in rows.select("request_date").distinct().collect()]
+        known = spark.read.parquet(log_table).where(F.col("request_date").isin(dates)).select("id")
+        rows = rows.join(known, "id", "left_anti")
+    new = materialize(rows, "scored_requests")
+    new.hint("rebalance", "request_date").write.mode("append").partitionBy("request_date").parquet(log_table)
+    return new.select(*PREDICTION_LOG.names)
 
 
 def score_requests(spark: SparkSession, data_dir: str, log_table: str | None = None) -> DataFrame:
     """Score accepted requests with the served models and append them to the
-    prediction log; returns the appended rows."""
+    prediction log; returns the appended rows, none where a run is repeated."""
     log_table = log_table or f"{run_folder(spark, 'prediction_log')}/prediction_log"
     rows = score_accepted(distinct_requests(spark, data_dir), ServedModels(spark, data_dir))
-    append_to_log(rows, log_table)
-    return read_log(spark, log_table)
+    return append_to_log(rows, log_table)
 
 
 def batch_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:

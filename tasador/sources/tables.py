@@ -33,6 +33,11 @@ def _fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders below ``path`` whose write was committed."""
     fs, jpath, jvm = _fs(spark, path)
