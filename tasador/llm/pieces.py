@@ -21,17 +21,25 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Words whose pieces are remembered, and bytes of text encoded at a time.
-REMEMBERED, BLOCK = 300_000, 1 << 21
+REMEMBERED, BLOCK = 400_000, 1 << 22
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Pieces of a SentencePiece model with their log-probabilities, and the
-    ids of its 256 byte pieces, which spell what no other piece holds."""
+    """A SentencePiece model as a trie of its pieces.
 
-    scores: dict[str, tuple[int, float]]
+    ``trie`` maps every beginning of a piece to (id, log-probability), which is
+    minus infinity where no piece ends.  A blank stands for the mark, as no
+    word holds one.  ``bytes_`` has the ids of the 256 byte pieces, which spell
+    what no other piece holds."""
+
+    trie: dict[str, tuple[int, float]]
     bytes_: tuple[int, ...]
-    longest: int
+
+    @classmethod
+    def of(cls, pieces: dict[str, tuple[int, float]], bytes_: tuple[int, ...]) -> PieceModel:
+        trie = {p[:n]: (-1, -math.inf) for p in pieces for n in range(1, len(p))}
+        return cls({p.replace(MARK, " "): x for p, x in (trie | pieces).items()}, bytes_)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -55,36 +63,44 @@ class PieceModel:
         if all(s == int(s) for _, s in plain.values()):
             total = math.log(sum(1 / (r + 1) for r in range(len(plain))))
             plain = {p: (i, -math.log(1 - s) - total) for p, (i, s) in plain.items()}
-        return cls(plain, bytes_, max(map(len, plain)))
+        return cls.of(plain, bytes_)
 
     def segment(self, words: list[str]) -> Iterator[tuple[int, ...]]:
-        """The most probable pieces of each of the sorted ``words``."""
-        get, longest = self.scores.get, self.longest
-        rare = min(s for _, s in self.scores.values()) - 10
-        last, total, back = "", [0.0], [(0, ())]
+        """The most probable pieces of each of the sorted ``words``, which
+        start with a blank each."""
+        get, none = self.trie.get, (-1, -math.inf)
+        rare = min(s for i, s in self.trie.values() if i >= 0) - 10
+        # for each place of the word: the best score up to it, the last piece's
+        # start and ids, and where pieces start that may go on beyond it
+        last, total, back, open_ = "", [0.0], [(0, ())], [[]]
         for word in words:
             shared = 0
             for a, b in zip(last, word):
                 if a != b:
                     break
                 shared += 1
-            del total[shared + 1:], back[shared + 1:]
+            del total[shared + 1:], back[shared + 1:], open_[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                # a mark inside a word is a character of the text, not a blank
-                char = word[end - 1]
-                spelt = tuple(self.bytes_[b] for b in char.encode())
-                best, step = total[end - 1] + rare * len(spelt), (end - 1, spelt)
-                for start in range(max(0, end - longest), end):
-                    piece = get(word[start:end])
-                    if piece and total[start] + piece[1] > best and not (start and word[start] == MARK):
-                        best, step = total[start] + piece[1], (start, (piece[0],))
+                best, step, going = -math.inf, None, []
+                for start in (*open_[-1], end - 1):
+                    found = get(word[start:end])
+                    if found:
+                        going.append(start)
+                        if total[start] + found[1] > best:
+                            best, step = total[start] + found[1], (start, found[:1])
+                if get(word[end - 1], none)[0] < 0:
+                    spelt = tuple(self.bytes_[b] for b in word[end - 1].encode())
+                    if total[end - 1] + rare * len(spelt) > best:
+                        best, step = total[end - 1] + rare * len(spelt), (end - 1, spelt)
                 total.append(best)
                 back.append(step)
+                open_.append(going)
             last, end, out = word, len(word), []
             while end:
                 end, ids = back[end]
                 out.append(ids)
-            yield tuple(chain.from_iterable(reversed(out)))
+            out.reverse()
+            yield tuple(chain.from_iterable(out))
 
 
 class _Encoder(dict):
@@ -97,7 +113,7 @@ class _Encoder(dict):
         words = [x.split(" ") if x else [] for x in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        new = sorted({MARK + w for w in set(chain.from_iterable(words)) - self.keys()})
+        new = sorted({" " + w for w in set(chain.from_iterable(words)) - self.keys()})
         self.update(zip((w[1:] for w in new), self.model.segment(new)))
         return [np.fromiter(chain.from_iterable(map(self.__getitem__, w)), np.int32) for w in words]
 
@@ -141,7 +157,7 @@ def decode(encoded: DataFrame, model: PieceModel, id_col: str = "id", ids_col: s
 
     Null ids give a null text.  Ids that are not in the model fail."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelt = {i: p.replace(MARK, " ").encode() for p, (i, _) in model.scores.items()}
+        spelt = {i: p.encode() for p, (i, _) in model.trie.items() if i >= 0}
         spelt |= {i: bytes([b]) for b, i in enumerate(model.bytes_)}
         table = [spelt.get(i) for i in range(max(spelt) + 1)]
         for batch in batches:

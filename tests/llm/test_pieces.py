@@ -19,10 +19,10 @@ def all_segmentations(word):
 
 def test_segmentation_is_the_most_probable():
     scores = {MARK: -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, MARK + "a": -4.0, "ba": -4.6, "abb": -5.0, MARK + "ab": -6.5, "bab": -5.1}
-    model = PieceModel({p: (300 + i, s) for i, (p, s) in enumerate(scores.items())}, tuple(range(256)), 3)
+    model = PieceModel.of({p: (300 + i, s) for i, (p, s) in enumerate(scores.items())}, tuple(range(256)))
     words = sorted(MARK + format(i, f"0{n}b").replace("0", "a").replace("1", "b") for n in range(1, 8) for i in range(2**n))
     names = {300 + i: p for i, p in enumerate(scores)}
-    for word, ids in zip(words, model.segment(words)):
+    for word, ids in zip(words, model.segment([w.replace(MARK, " ") for w in words])):
         best = max(sum(scores[p] for p in s) for s in all_segmentations(word) if all(p in scores for p in s))
         assert "".join(names[i] for i in ids) == word and abs(sum(scores[names[i]] for i in ids) - best) < 1e-9
 
