@@ -31,7 +31,7 @@ from tasador.session import materialize
 GRAM = 16
 #: Stretches of one anchor beyond which it is dealt out string by string, so
 #: that an anchor found in a third of all documents isn't one task's.
-HOT = 4096
+HOT = 1 << 15
 #: Bytes of text looked at, and joined for one suffix array, at a time.
 BLOCK, JOINED = 1 << 20, 1 << 20
 
@@ -45,9 +45,11 @@ def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     bytes from ``start`` to ``start + more`` have the same anchor."""
     width, found = least - GRAM + 1, []
     for at in range(0, len(text) - least + 1, BLOCK):
-        raw = np.frombuffer(text[at: at + BLOCK + least - 1] + bytes(8), np.uint8)
-        n = len(raw) - 8 - GRAM + 1
-        words = np.lib.stride_tricks.as_strided(raw, (len(raw) - 7, 8), (1, 1)).copy().view("<u8").ravel()
+        part = text[at: at + BLOCK + least - 1]
+        n = len(part) - GRAM + 1
+        words = np.empty(len(part) - 7, np.uint64)  # the eight bytes from each place on
+        for k in range(min(8, len(words))):
+            words[k::8] = np.frombuffer(part, "<u8", (len(words) - k + 7) // 8, k)
         value = (words[:n] * _A) ^ (words[8: 8 + n] * _B >> _DISTINCT)
         value *= _B
         value ^= value >> np.uint64(32)
@@ -102,8 +104,8 @@ def repeated_prefixes(text: np.ndarray, order: np.ndarray, least: int) -> np.nda
     transform = text[order - 1]
     source = np.argsort(transform, kind="stable")
     known = np.concatenate(([True], transform[source][1:] != transform[source][:-1]))
-    rows = np.flatnonzero(~known)
-    low, high = source[rows - 1], source[rows]
+    rows = np.flatnonzero(~known).astype(np.int32)
+    low, high = source[rows - 1].astype(np.int32), source[rows].astype(np.int32)
     for _ in range(least - 1):
         below = np.cumsum(known, dtype=np.int32)
         new = below[high] > below[low]
@@ -218,32 +220,53 @@ def _dealt(least: int):
 def _compared(least: int):
     """Bits of what each string repeats, for the document that has it first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings: list[bytes] = []
+        firsts: list[tuple[int, int, int]] = []
+        alone: list[tuple[bytes, tuple[int, int, int]]] = []
         seen: dict[bytes, tuple[int, int, int]] = {}
         held, last = 0, None
 
-        def flush() -> pa.RecordBatch:
-            ids, body, start = (np.array(x, np.int64) for x in zip(*seen.values()))
-            order = np.lexsort((body, ids))
-            new = np.concatenate(([False], (np.diff(ids[order]) != 0) | (np.diff(body[order]) != 0)))
-            owner = np.empty(len(ids), np.int64)
-            owner[order] = np.cumsum(new)
-            bits, size = earlier(list(seen), owner, least), [len(s) for s in seen]
+        def close_anchor() -> int:
+            """Put the last anchor's strings with those to compare; a single one
+            has nothing to be compared with."""
+            if len(seen) > 1:
+                strings.extend(seen)
+                firsts.extend(seen.values())
+            else:
+                alone.extend(seen.items())
+            size = sum(map(len, seen))
             seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(body.astype(np.int32)), pa.array(start), pa.array(size, pa.int32()),
-                                               pa.array(bits, pa.int64())], ["id", "body", "start", "size", "bits"])
+            return size
+
+        def flush() -> pa.RecordBatch:
+            bits = []
+            if strings:
+                ids, body, _ = (np.array(x, np.int64) for x in zip(*firsts))
+                order = np.lexsort((body, ids))
+                new = np.concatenate(([False], (np.diff(ids[order]) != 0) | (np.diff(body[order]) != 0)))
+                owner = np.empty(len(ids), np.int64)
+                owner[order] = np.cumsum(new)
+                bits = earlier(strings, owner, least)
+            size = [len(s) for s in strings] + [len(s) for s, _ in alone]
+            ids, body, start = zip(*firsts, *(f for _, f in alone))
+            bits += [0] * len(alone)
+            for x in (strings, firsts, alone):
+                x.clear()
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(body, pa.int32()), pa.array(start, pa.int64()),
+                                               pa.array(size, pa.int32()), pa.array(bits, pa.int64())], ["id", "body", "start", "size", "bits"])
 
         for batch in batches:
             for anchor, string, *first in zip(*(c.to_pylist() for c in batch.columns)):
-                if held >= JOINED and anchor != last:
-                    yield flush()
-                    held = 0
-                last, first = anchor, tuple(first)
-                if string not in seen:
-                    held += len(string)
-                    seen[string] = first
-                elif first < seen[string]:
+                if anchor != last:
+                    held += close_anchor()
+                    last = anchor
+                    if held >= JOINED:
+                        yield flush()
+                        held = 0
+                first = tuple(first)
+                if first < seen.get(string, (first[0] + 1,)):
                     seen[string] = first
-        if seen:
+        if close_anchor() + held:
             yield flush()
 
     return run
@@ -295,7 +318,7 @@ def drop_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
         order = "anchor", "id", "body"
         shared = materialize(
             anchors.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_shared, anchors.schema)
-            .groupBy("id", "body").agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
+            .groupBy("id", "body").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
             .select("id", "body", "places.place", "places.anchor"), "repeat-places")
         dealt = known.join(shared, ["id", "body"]).select("id", "body", "text", "place", "anchor").mapInArrow(
             _dealt(least), "anchor long, string binary, id long, body int, start long")
