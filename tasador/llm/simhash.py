@@ -152,8 +152,10 @@ def _within_stretches(cuts: list[int], max_bits: int):
         keys = prints >> shifts[band]
         a, b = _links(ids, linked(prints, keys, max_bits))
         rows = [(int(i), int(j), *[None] * 7) for i, j in zip(a, b)]
-        low, high = np.searchsorted(keys, keys[0], "right"), np.searchsorted(keys, keys[-1], "left")
-        for i, j in {(0, int(low)), (int(high), len(keys))}:
+        # equal keys are neighbours, but in Gray order keys don't ascend
+        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        low, high = (int(changes[0]), int(changes[-1])) if changes.size else (len(keys), 0)
+        for i, j in {(0, low), (high, len(keys))}:
             for at in range(i, j, BLOCK):
                 p, d = prints[at: min(j, at + BLOCK)], ids[at: min(j, at + BLOCK)]
                 ones, zeros = (f(p).view(np.int64) for f in (np.bitwise_and.reduce, np.bitwise_or.reduce))

@@ -77,6 +77,35 @@ def test_links_connect_exactly_the_close_fingerprints(spark, monkeypatch, dense)
     assert len(set(label.tolist())) == len(set(want.values()))
 
 
+@pytest.mark.parametrize("partitions, batch", [(2, 10_000), (7, 10_000), (23, 10_000), (3, 150)])
+def test_links_reach_across_all_cuts_of_the_order(spark, monkeypatch, partitions, batch):
+    monkeypatch.setattr("tasador.llm.simhash.STRETCH", batch)
+    monkeypatch.setattr("tasador.llm.simhash.BLOCK", 64)
+    rng = np.random.default_rng(partitions)
+    prints = []
+    for start in (0, 16, 32, 48):  # pairs that have this band alone in common, with few values in it
+        others = np.array([s for s in (0, 16, 32, 48) if s != start], np.uint64)
+        band = rng.integers(0, 1 << 16, 5, dtype=np.uint64)[rng.integers(0, 5, 300)] << np.uint64(start)
+        one = rng.integers(0, 1 << 63, 300, dtype=np.uint64) & ~np.uint64(0xFFFF << start) | band
+        flips = np.uint64(1) << (others + rng.integers(0, 16, (300, 3)).astype(np.uint64))
+        prints += [one, one ^ np.bitwise_or.reduce(flips, axis=1)]
+    prints = np.unique(np.concatenate(prints))
+    near = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3, 1))
+    want = classes(range(len(prints)), near.tolist())
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": batch}
+    before = {k: spark.conf.get(k) for k in settings}
+    table = spark.createDataFrame([(i, signed(p)) for i, p in enumerate(prints)], "id long, fingerprint long")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = [(r.a, r.b) for r in close_pairs(table, 3).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert classes(want, pairs) == want
+
+
 def test_components_of_long_chains_and_hubs(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(200, 400)] + [(7, 7), (9, 8), (8, 9), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
