@@ -24,6 +24,8 @@ class Kind:
     ``hint`` is a pattern that every text with such a span has; it is cheap
     and spares most texts the search.  ``pattern`` must match whole runs, so
     possessive: a text of one long run would otherwise take quadratic time.
+    With ``head``, a match is only that many code points long, and group 1 looks
+    ahead at the run that begins there, so runs may overlap.
     """
 
     name: str
@@ -31,6 +33,7 @@ class Kind:
     pattern: str
     score: float
     words: str
+    head: int = 0
 
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -42,7 +45,8 @@ BASE = (
 )
 #: Found beside the base kinds; a phone number without + needs a word nearby.
 MORE = (
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", 0.9, "iban|account|bank"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", r"\b(?=[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11})"
+         r"(?=([A-Z0-9]{4,34}+\b(?: [A-Z0-9]{1,30}+\b){0,30}+))[A-Z0-9]{4}", 0.9, "iban|account|bank", head=4),
     Kind("local_phone", r"[0-9][ )-]", r"(?<![0-9+(])(?<!\+[0-9]{1,3} )\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9])", 0.3,
          "phone|call|tel|mobile|fax"),
 )
@@ -58,6 +62,19 @@ def mod_97(account: Column) -> Column:
                        lambda rest, c: (rest * F.when(c.between("0", "9"), 10).otherwise(100) + digit(c)) % 97)
 
 
+def _account(run: Column) -> Column:
+    """The longest beginning of a run, in whole words, that is a valid account
+    number; null without one.  Other capitals and digits may follow it."""
+    words = F.split(run, " ")
+    heads = F.transform(F.sequence(F.size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+
+    def valid(head: Column) -> Column:
+        plain = F.regexp_replace(head, " ", "")
+        return F.length(plain).between(15, 34) & (mod_97(plain) == 1)
+
+    return F.get(F.filter(heads, valid), F.lit(0))
+
+
 def _confirmed(kind: str, match: Column) -> Column:
     digits = F.regexp_replace(match, "[^0-9]", "")
     size = F.length(digits)
@@ -69,8 +86,7 @@ def _confirmed(kind: str, match: Column) -> Column:
     if kind == "phone":
         return size.between(9, 15)
     if kind == "iban":
-        plain = F.regexp_replace(match, " ", "")
-        return F.length(plain).between(15, 34) & (mod_97(plain) == 1)
+        return match.isNotNull()
     return F.lit(True)
 
 
@@ -82,8 +98,9 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
 
     A split at the matches gives what lies between them; with the matches'
     lengths that gives their places."""
-    between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+    between = F.split(text, kind.pattern, -1)
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.array().cast(_SPAN).alias("found"))
 
     def step(state: Column, pair: Column) -> Column:
         match, begin = pair["match"], state["at"] + F.length(pair["gap"])
@@ -93,11 +110,13 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, NEAR_WORD).otherwise(0.0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"),
                         score.alias("score"))
-        keep = _confirmed(kind.name, match) & (score >= KEPT)
+        keep = _confirmed(kind.name, match) & (begin >= state["free"]) & (score >= KEPT)
         found = F.when(keep, F.concat(state["found"], F.array(span).cast(_SPAN))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        after = begin + kind.head if kind.head else end
+        return F.struct(after.alias("at"), F.when(keep, end).otherwise(state["free"]).alias("free"), found.alias("found"))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
+    confirmed = F.transform(matches, _account) if kind.name == "iban" else matches
+    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), confirmed, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
     found = F.aggregate(pairs, start, step, lambda state: state["found"])
     return F.when(F.regexp_like(text, F.lit(kind.hint)), found).otherwise(F.array().cast(_SPAN))
 

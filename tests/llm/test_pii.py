@@ -60,3 +60,15 @@ def test_checks_and_context_words(spark):
     got = {r.id: [(s.kind, s.start, s.end, round(s.score, 1)) for s in r.spans] for r in find_personal_data(docs).collect()}
     assert got == {1: [("iban", 5, 32, 1.0)], 2: [], 3: [("local_phone", 5, 19, 0.6)], 4: [], 5: [("iban", 0, 22, 0.9)]}
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_account_numbers_among_other_capitals_and_digits(spark):
+    # made-up sentences around the example numbers that the banks' standard prints
+    german, spaced, british = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = {f"{spaced} BIC COBADEFFXXX": [spaced], f"{british} EUR 50": [british], f"{german} 2024": [german],
+             f"{spaced} Bic": [spaced], f"{german} {british} {spaced}": [german, british, spaced], f"AB12 {spaced} 1": [spaced],
+             f"{german}X": [], f"{german}_": [], f"é {spaced[:-1]}1 EUR": [], "AB12 " * 40_000 + german: [german]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = find_personal_data(docs).collect()
+    got = {r.id: [text[s.start:s.end] for s in r.spans if s.kind == "iban"] for r in rows for text in [list(texts)[r.id]]}
+    assert got == dict(enumerate(texts.values()))
