@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Code points before a span in which context words count.
+#: Code points before a span, and after it, in which context words count.
 NEARBY = 40
 
 
@@ -106,7 +106,7 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
         match, begin = pair["match"], state["at"] + F.length(pair["gap"])
         end = begin + F.length(match)
         before = F.substring(text, F.greatest(begin - NEARBY, F.lit(0)) + 1, F.least(begin, F.lit(NEARBY)))
-        near = F.lower(before).rlike(kind.words)
+        near = F.lower(before).rlike(kind.words) | F.lower(F.substring(text, end + 1, F.lit(NEARBY))).rlike(kind.words)
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, NEAR_WORD).otherwise(0.0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"),
                         score.alias("score"))

@@ -72,3 +72,11 @@ def test_account_numbers_among_other_capitals_and_digits(spark):
     rows = find_personal_data(docs).collect()
     got = {r.id: [text[s.start:s.end] for s in r.spans if s.kind == "iban"] for r in rows for text in [list(texts)[r.id]]}
     assert got == dict(enumerate(texts.values()))
+
+
+def test_context_words_count_on_both_sides(spark):
+    # made-up phone numbers
+    texts = {"555 123-4567 (mobile)": 1, "é 555 123-4567" + " " * 34 + "mobile": 1, "555 123-4567" + " " * 35 + "mobile": 0,
+             "mobile" + " " * 34 + "555 123-4567": 1, "mobile" + " " * 35 + "555 123-4567": 0, "555 123-4567": 0}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: len(r.spans) for r in find_personal_data(docs).collect()} == dict(enumerate(texts.values()))
