@@ -64,9 +64,10 @@ def drop_repeats(docs: DataFrame, least: int = 32, average: int = 32, most: int
     """(id, text, bytes_removed, chunks_removed) of every row of ``docs``, its
     text without the chunks that stand earlier in the corpus.
 
-    Earlier is a smaller id, then an earlier place in the text; a chunk of
-    ``least`` or more bytes after a cut is the shortest that is compared, so
-    short texts and endings stay.  Every shared passage much longer than
+    Earlier is a smaller id, then an earlier place in the text.  An ending of
+    under ``least`` bytes goes when it stands earlier as the ending after the
+    same chunk, a whole text of that size when it stands earlier as a whole
+    text; so nothing is left of exact copies.  Every shared passage much longer than
     ``least + average`` bytes holds a whole chunk and is found.  Null texts
     stay null.  Rows that repeat an id and its text keep the same chunks; null
     ids count as smallest.  Other columns are ignored.
@@ -77,12 +78,15 @@ def drop_repeats(docs: DataFrame, least: int = 32, average: int = 32, most: int
         for batch in batches:
             rows, starts, sizes, digests = [], [], [], []
             for row, text in enumerate(batch.column(2).to_pylist()):
+                before = 0
                 for i, j in chunks(text, least, average, most):
-                    if j - i >= least:
-                        rows.append(row)
-                        starts.append(i)
-                        sizes.append(j - i)
-                        digests.append(hashlib.blake2b(text[i:j], digest_size=16).digest())
+                    rows.append(row)
+                    starts.append(i)
+                    sizes.append(j - i)
+                    # a short ending proves little alone, so it is compared with the chunk before it
+                    passage = text[i if j - i >= least else before: j]
+                    digests.append(hashlib.blake2b(passage, digest_size=16).digest())
+                    before = i
             halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(

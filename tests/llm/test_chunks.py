@@ -35,11 +35,12 @@ def test_repeats_lose_all_but_their_first_place(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, body int")
     seen, want = {}, []
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
-        kept = b""
+        kept, before = b"", 0
         for a, b in c.chunks((text or "").encode(), 32, 32, 256):
-            piece = text.encode()[a:b]
-            if b - a < 32 or seen.setdefault(piece, (i, text, a)) == (i, text, a):
-                kept += piece
+            piece = text.encode()[a if b - a >= 32 else before:b]
+            if seen.setdefault(piece, (i, text, a)) == (i, text, a):
+                kept += text.encode()[a:b]
+            before = a
         want.append((i, None if text is None else kept.decode()))
     got = c.drop_repeats(docs)
     assert sorted(map(repr, ((r.id, r.text) for r in got.collect()))) == sorted(map(repr, want))
@@ -48,3 +49,13 @@ def test_repeats_lose_all_but_their_first_place(spark):
     assert all(texts[i].bytes_removed > 100 for i in late)
     assert all(texts[i].bytes_removed == 0 for i, t in rows[:300] if not any(s in t for s in shared))
     assert c.drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_nothing_is_left_of_exact_copies(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abcdefgh é") for _ in range(n)) for n in (1, 5, 31, *range(32, 400, 9))]
+    rows = [(i + 1000 * copy, t) for copy in range(3) for i, t in enumerate(texts)]
+    # the same short ending after another text stays
+    rows += [(5000, "".join(rng.choice("xyz") for _ in range(200)) + texts[1])]
+    got = {r.id: r.text for r in c.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: t if i < 1000 or i == 5000 else "" for i, t in rows}
