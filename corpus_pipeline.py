@@ -28,10 +28,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    classes = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = classes.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate class, that with the smallest id.
+
+    Ids may repeat, so a document is known by its id and text together.  Of rows
+    that repeat both, one stays; a null id counts as largest."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = simhash.near_duplicates(keyed, "_row", shingle_words=3, max_bits=3)
+    members = keyed.select("doc_id", "_row").distinct().join(
+        classes.select(F.col("id").alias("_row"), "component").distinct(), "_row")
+    first = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    return keyed.dropDuplicates(["_row"]).join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,3 +31,13 @@ def test_empty_documents_table(spark, data_root):
         docs = corpus_pipeline.materialize(stage(spark, docs, folder), "test")
         assert docs.count() == 0
         docs = docs if "n_chars" in docs.columns else None
+
+
+def test_one_row_of_each_near_duplicate_class_stays(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(300)) for x in "abcde")
+    rows = [(1, a), (1, a), (2, a.upper()), (2, b), (3, c), (4, c), (5, d), (5, e), (6, d), (7, e), (None, c), (None, "alone")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(1, a), (2, b), (3, c), (5, d), (5, e), (None, "alone")]
+    assert left.columns == docs.columns
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in left.collect()))) == sorted(map(repr, want))
