@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import chunks, decontaminate, inner_product, lines, pieces, pii, quality, repeats, simhash, toxicity
+from tasador.llm import (chunks, clusters, decontaminate, inner_product, languages, lines, pieces, pii, quality, ranked, repeats,
+                         simhash, toxicity)
 from tasador.sources.tables import read_table
 
 
@@ -113,3 +114,30 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components among 40, with a digest of the
+    cluster's centroid."""
+    found = clusters.centroid_clusters(read_table(spark, data_dir, "embeddings"), k=40, rounds=5, dims=64, scale=256.0, seed=2)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def apart(doc_id: Column) -> Column:
+    """The quarter of the documents that no language is learnt from."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = languages.fit_languages(docs.where(~apart(F.col("doc_id"))))
+    return languages.predict_languages(docs, model).select(
+        F.col("id").alias("doc_id"), apart(F.col("id")).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by its words."""
+    docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return ranked.best_documents(docs, items, k=20).select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
