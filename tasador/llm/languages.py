@@ -109,7 +109,8 @@ class Languages:
         data, starts, ends = _buffers(texts)
         total, filled = np.zeros((len(texts), len(self.names))), np.flatnonzero(ends > starts)
         for low, high in _steps(starts, ends):
-            bits = self.bits(strings(data, starts, ends, low, high))
+            found, back = np.unique(strings(data, starts, ends, low, high), return_inverse=True)
+            bits = self.bits(found)[back]
             rows = filled[np.searchsorted(ends[filled], low, "right"):np.searchsorted(starts[filled], high, "left")]
             total[rows] += np.add.reduceat(bits, np.maximum(starts[rows], low) - low, 0, np.float64)
         return total

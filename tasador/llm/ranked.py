@@ -12,6 +12,7 @@ interval left can reach the k best documents found.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import re
 from collections import Counter
@@ -46,40 +47,35 @@ class Shard:
         order = np.argsort(term * self.size + doc, kind="stable")
         self.keys, self.adds = (term * self.size + doc)[order], adds[order]
         self.ends = np.searchsorted(self.keys, np.arange(terms + 1) * self.size)
-        # peaks[j][i]: where the largest of the 2**j entries from i on stands
-        self.peaks, width = [np.arange(len(adds), dtype=np.int32)], 1
-        while 2 * width <= np.diff(self.ends).max(initial=0):
-            one, other = self.peaks[-1][:-width], self.peaks[-1][width:]
-            self.peaks.append(np.where(self.adds[other] > self.adds[one], other, one))
-            width *= 2
+        # peaks[j, i]: where the largest of the 2**j entries from i on stands
+        longest = int(np.diff(self.ends).max(initial=1))
+        self.peaks = np.tile(np.arange(len(adds), dtype=np.int32), (max(1, longest.bit_length()), 1))
+        for j in range(1, len(self.peaks)):
+            one, other = self.peaks[j - 1, :-(1 << j - 1)], self.peaks[j - 1, 1 << j - 1:]
+            self.peaks[j, :len(one)] = np.where(self.adds[other] > self.adds[one], other, one)
 
     def peak(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Where the largest addition of each range of entries stands."""
         level = np.frexp(high - low)[1] - 1
-        one, other = np.empty((2, len(low)), np.int64)
-        for j in set(level.tolist()):
-            rows = level == j
-            one[rows], other[rows] = self.peaks[j][low[rows]], self.peaks[j][high[rows] - (1 << j)]
+        one, other = self.peaks[level, low], self.peaks[level, high - (1 << level)]
         return np.where(self.adds[other] > self.adds[one], other, one)
 
     def search(self, terms: np.ndarray, times: np.ndarray, best: list[tuple[int, int]], k: int) -> None:
         """Add the shard's documents to a query's k best, a heap of (score,
         -id).  ``times`` is how often the query has each word."""
-        heap, count = [], 0
+        heap, count = [], itertools.count()
 
         def add(a: int, b: int, terms: np.ndarray, times: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-            nonlocal count
-            live = high > low
-            if a >= b or not live.any():
+            live = np.flatnonzero(high > low)
+            if not len(live):
                 return
             terms, times, low, high = terms[live], times[live], low[live], high[live]
             peaks = self.peak(low, high)
             adds = times * self.adds[peaks]
             bound = int(adds.sum())
             if bound > 0 and (len(best) < k or (bound, -int(self.ids[a])) > best[0]):
-                count += 1
                 split = int(self.keys[peaks[adds.argmax()]] % self.size)
-                heapq.heappush(heap, (-bound, count, a, b, split, terms, times, low, high))
+                heapq.heappush(heap, (-bound, next(count), a, b, split, terms, times, low, high))
 
         add(0, self.size, terms, times, self.ends[terms], self.ends[terms + 1])
         while heap:
@@ -89,9 +85,9 @@ class Shard:
                     return
                 continue
             keys = terms * self.size + split
-            place = np.searchsorted(self.keys, keys)
-            held = (place < high) & (self.keys[np.minimum(place, len(self.keys) - 1)] == keys)
-            found = (int((times[held] * self.adds[place[held]]).sum()), -int(self.ids[split]))
+            place = self.keys.searchsorted(keys)
+            held = self.keys[np.minimum(place, len(self.keys) - 1)] == keys
+            found = (int((times * self.adds[np.minimum(place, len(self.keys) - 1)])[held].sum()), -int(self.ids[split]))
             if len(best) < k:
                 heapq.heappush(best, found)
             elif found > best[0]:
