@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tasador.functions.columns import week_start
 from tasador.operators import monitoring as MO
 from tasador.operators import scoring as SC
 from tasador.plans import preset as P
@@ -113,6 +114,21 @@ def drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return DR.drift_scores(ref, cur, P.SEGMENT, DRIFT_COLUMNS, numeric=["surface"])
 
 
+def drift_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of each week's served requests against the training features, and
+    the week in which a segment first drifted."""
+    from tasador.operators import drift as DR
+    from tasador.plans.features import build_feature_table
+    of_models = F.col(P.SEGMENT).isin(*P.SEGMENTS)
+    log = read_table(spark, data_dir, "prediction_log").where(of_models).withColumn("week", week_start("requested_at"))
+    scores = materialize(DR.drift_scores(build_feature_table(spark, data_dir).where(of_models), log, P.SEGMENT, DRIFT_COLUMNS,
+                                         numeric=["surface"], sample="week"), "weekly_drift")
+    weeks = scores.groupBy(P.SEGMENT, "week").agg((F.count_if("drifted") >= 2).alias("week_drifted"))
+    first = weeks.where("week_drifted").groupBy(P.SEGMENT).agg(F.min("week").alias("first_drift_week"))
+    return scores.join(weeks, [P.SEGMENT, "week"]).join(first, P.SEGMENT, "left").select(
+        P.SEGMENT, "week", "column_name", "n_reference", "n_current", "method", "value", "drifted", "week_drifted", "first_drift_week")
+
+
 def drift_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per-segment drift verdicts, written as a report table and read from it."""
     from tasador.operators import drift as DR
