@@ -45,6 +45,14 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col(num), col(den))
 
 
+def content_digest(df: DataFrame, columns: Iterable[str]) -> Column:
+    """32 bytes that are equal for two rows exactly when all ``columns`` are:
+    NULL equals NULL, and 0.0 equals -0.0.  Joins and groups on it move no
+    long texts."""
+    plain = [(F.col(c) + 0.0).alias(c) if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)) else F.col(c) for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*plain)), 256))
+
+
 def seeded_hash(seed: int | str | Column, key: str | Column) -> Column:
     """A 60-bit unsigned integer from md5(seed || ':' || key).
 

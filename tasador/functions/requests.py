@@ -51,7 +51,11 @@ def number_field(v: Column, name: str) -> Column:
 
 def request_fields(body: str | Column) -> Column:
     """Struct of (is_object, district, surface, property_type, operation_type)."""
-    v = parsed_body(body)
+    return variant_fields(parsed_body(body))
+
+
+def variant_fields(v: Column) -> Column:
+    """The same of a body that is parsed already."""
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     return F.struct(
         is_object.alias("is_object"),

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasador.functions.columns import content_digest
 from tasador.operators.ordered import group_quantiles, join_on_keys
 
 
@@ -29,9 +30,9 @@ def dedup_keep_earliest(df: DataFrame, key: Sequence[str], order_col: str = "cre
     """One row per content key (NULLs compare equal): the earliest ``order_col``
     with NULL last, then the smallest ``tiebreak``.
 
-    Written as ``min(struct(...))`` per key so the pick is a partial
-    aggregate: each map task keeps one candidate per key before the shuffle,
-    which also holds when one key carries a large share of the rows.
+    Written as ``min(struct(...))`` per digest of the key so the pick is a
+    partial aggregate: each map task keeps one candidate per key before the
+    shuffle, which also holds when one key carries a large share of the rows.
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key and c not in (order_col, tiebreak)]
@@ -39,10 +40,10 @@ def dedup_keep_earliest(df: DataFrame, key: Sequence[str], order_col: str = "cre
         F.col(order_col).isNull().alias("__order_null"),
         F.col(order_col).alias(order_col),
         F.col(tiebreak).alias(tiebreak),
-        *[F.col(c) for c in rest],
+        *rest, *key,
     )).alias("__pick")
-    picked = df.groupBy(*key).agg(pick)
-    return picked.select(*[F.col(f"__pick.{c}").alias(c) if c not in key else F.col(c) for c in df.columns])
+    picked = df.groupBy(content_digest(df, key).alias("__content")).agg(pick)
+    return picked.select(*[F.col(f"__pick.{c}").alias(c) for c in df.columns])
 
 
 def coalesce_columns(df: DataFrame, out: str, columns: Sequence[str]) -> DataFrame:

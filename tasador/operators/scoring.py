@@ -19,9 +19,10 @@ from tasador.functions import trees as TR
 
 def validate(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds the parsed request fields, ``accepted`` and a ``reason`` for rejects."""
-    fields = RQ.request_fields(body)
     reason = RQ.reject_reason(F.col("__f"))
-    return (requests.withColumn("__f", fields)
+    # a column of its own, so that each body is parsed once and not once per field
+    return (requests.withColumn("__v", RQ.parsed_body(body))
+            .withColumn("__f", RQ.variant_fields(F.col("__v")))
             .withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull())
             .select(*requests.columns, "accepted", "reason",

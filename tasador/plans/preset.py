@@ -62,24 +62,30 @@ class CleanStages:
     geo_impute: DataFrame
 
 
-def clean_stages(raw: DataFrame) -> CleanStages:
+def clean_stages(raw: DataFrame, known: DataFrame | None = None, bounds: DataFrame | None = None) -> CleanStages:
     """Run the cleaning chain on raw listings (NaN already read as NULL).
 
     Order matters: quantiles are fitted after dedup and conversion and before
-    the surface floor; imputation comes last.
+    the surface floor; imputation comes last.  For a batch of new listings,
+    ``known`` has the ``content`` of listings that aren't new, and ``bounds``
+    the price bounds fitted earlier.
     """
     scope = C.filter_scope(raw, SCOPE_COLUMN, SCOPE_VALUE)
     # The deduplicated rows feed the trim bounds, the centroids and the
     # cleaned rows; each branch prunes columns differently, so Spark would
     # scan and shuffle the raw table once per branch.  A checkpoint in the
     # shared folder makes it one scan and one shuffle.
-    dedup = materialize(C.dedup_keep_earliest(scope, CONTENT_KEY, "created_on", "id"))
+    dedup = C.dedup_keep_earliest(scope, CONTENT_KEY, "created_on", "id")
+    if known is not None:
+        dedup = dedup.join(known.select("content"), "content", "left_anti").select(*dedup.columns)
+    dedup = materialize(dedup)
     surfaced = C.coalesce_columns(dedup, "surface", ["surface_total", "surface_covered"])
     complete = C.drop_incomplete(surfaced, ["price", "surface", DISTRICT])
     currency = C.normalize_currency(complete, "price", "currency", "price_usd", USD_RATES)
     # The fitted bounds (one row per segment) are read by the trim and, through
     # it, by the centroid fit; they are computed once and kept as a table.
-    bounds = materialize(C.fit_group_quantile_bounds(currency, SEGMENT, "price_usd", *PRICE_TRIM), "price_bounds")
+    if bounds is None:
+        bounds = materialize(C.fit_group_quantile_bounds(currency, SEGMENT, "price_usd", *PRICE_TRIM), "price_bounds")
     trimmed = C.trim_group_quantiles(currency, bounds, SEGMENT, "price_usd")
     floored = C.filter_min_value(trimmed, "surface", MIN_SURFACE)
     centroids = materialize(C.fit_group_means(floored, DISTRICT, ["lat", "lon"]), "centroids")
@@ -87,6 +93,19 @@ def clean_stages(raw: DataFrame) -> CleanStages:
     return CleanStages(raw, scope, dedup, complete, currency, bounds, trimmed, floored, centroids, imputed)
 
 
+def stages_passed(stages: CleanStages) -> DataFrame:
+    """The deduplicated rows with how many of the four filters after it each
+    passes, and the coordinates that imputation leaves it."""
+    rows = C.coalesce_columns(stages.dedup, "surface", ["surface_total", "surface_covered"]).withColumn(
+        "price_usd", F.col("price") * C.currency_rate("currency", USD_RATES))
+    rows = rows.join(stages.bounds.select(SEGMENT, "p_low", "p_high"), SEGMENT, "left")
+    rows = C.impute_group_mean(rows.withColumns({"own_lat": F.col("lat"), "own_lon": F.col("lon")}), stages.centroids, DISTRICT, ["lat", "lon"])
+    filters = [F.col("price").isNotNull() & F.col("surface").isNotNull() & F.col(DISTRICT).isNotNull(), F.col("currency").isNotNull(),
+               F.col("price_usd").between(F.col("p_low"), F.col("p_high")), F.col("surface") >= MIN_SURFACE]
+    failed = [F.when(~F.coalesce(f, F.lit(False)), F.lit(i)) for i, f in enumerate(filters)]
+    return rows.withColumn("passed", F.coalesce(*failed, F.lit(len(filters))))
+
+
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listings(spark, data_dir)
 

@@ -78,14 +78,15 @@ def append_to_log(rows: DataFrame, log_table: str) -> DataFrame:
     """Append the rows whose id the prediction log doesn't hold yet, and return
     them.
 
-    The log is partitioned by request date, and only the dates of the rows are
-    compared.  Rows are dealt out by date before they are written, large dates
-    over several tasks, so that each date gets few files."""
+    Ids are compared with the whole log, of which only that column is read and,
+    as ids follow time, few files have any in the rows' range.  The log is
+    partitioned by request date.  Rows are dealt out by date before they are
+    written, large dates over several tasks, so that each date gets few files."""
     spark = rows.sparkSession
     rows = rows.withColumn("request_date", F.to_date("requested_at"))
     if path_exists(spark, log_table):
-        dates = [r[0] for r in rows.select("request_date").distinct().collect()]
-        known = spark.read.parquet(log_table).where(F.col("request_date").isin(dates)).select("id")
+        low, high = rows.agg(F.min("id"), F.max("id")).first()
+        known = spark.read.parquet(log_table).select("id").where(F.col("id").between(low, high))
         rows = rows.join(known, "id", "left_anti")
     new = materialize(rows, "scored_requests")
     new.hint("rebalance", "request_date").write.mode("append").partitionBy("request_date").parquet(log_table)
