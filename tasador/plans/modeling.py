@@ -11,6 +11,7 @@ once per job however many models read it.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -21,17 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tasador.functions import trees as TR
 from tasador.operators import evaluation as EV
 from tasador.operators import features as FE
 from tasador.operators import splits as SP
 from tasador.operators import training as TN
-from tasador.operators.scoring import attach_codes, score_with_nodes
 from tasador.plans import preset as P
-from tasador.plans.features import fold_safe, out_of_time
+from tasador.plans.cleaning import merge_new_listings
+from tasador.plans.features import feature_rows, fold_safe, out_of_time
+from tasador.plans.serving import ServedModels, append_to_log, current_release, distinct_requests, score_accepted
+from tasador.plans.store import materialize as materialize_features
 from tasador.session import materialize, run_folder
 from tasador.sources.schemas import RUN_METRICS
-from tasador.sources.tables import path_exists, read_table
+from tasador.sources.tables import commit_folder, path_exists, read_table, table_path
 
 FIT_THREADS = 8
 
@@ -167,68 +169,143 @@ def _run_metrics(rows: DataFrame, scored: DataFrame) -> DataFrame:
         F.col("test_mape_pct"), "naive_mean_mape_pct", (F.col("train_r2") - F.col("test_r2")).alias("r2_gap"))
 
 
+def register(spark: SparkSession, models: dict[str, TN.SegmentModel], metrics: DataFrame, versions: dict[str, str],
+             registry: str) -> DataFrame:
+    """Save each model with its vocabulary, log its run, and register it as a
+    new version.  Returns the metrics by model and version."""
+    name, version = (F.create_map(*[F.lit(x) for s, n in P.MODEL_NAMES.items() for x in (s, of(n))]) for of in (str, versions.get))
+    out = materialize(metrics.select(F.try_element_at(name, F.col(P.SEGMENT)).alias("model_name"),
+                                     F.try_element_at(version, F.col(P.SEGMENT)).alias("version"),
+                                     *[c for c in metrics.columns if c != P.SEGMENT]))
+    for seg, model in models.items():
+        n = P.MODEL_NAMES[seg]
+        TN.save_segment_model(model, f"{registry}/models/{n}/{versions[n]}", n, versions[n])
+    runs = log_runs(out, registry)
+    (out.select("model_name", "version").join(runs.select("model_name", "run_id", "ended_at"), "model_name")
+     .select("model_name", "version", "run_id", F.col("ended_at").alias("created_at"), F.lit("READY").alias("status"))
+     .write.mode("append").parquet(f"{registry}/model_versions"))
+    return out
+
+
+def log_runs(metrics: DataFrame, registry: str) -> DataFrame:
+    """Append one finished run per model to the registry's runs and return them."""
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    run_ids = F.create_map(*[F.lit(x) for n in P.MODEL_NAMES.values() for x in (n, uuid.uuid4().hex)])
+    runs = metrics.select(
+        F.try_element_at(run_ids, F.col("model_name")).alias("run_id"), F.lit("listing-price").alias("experiment"), "model_name",
+        now.alias("started_at"), now.alias("ended_at"), F.lit("FINISHED").alias("status"),
+        F.lit(DEFAULT_PARAMS.to_json()).alias("params"), *RUN_METRICS)
+    runs.write.mode("append").parquet(f"{registry}/model_runs")
+    return runs
+
+
 def train_segment_models(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
     """Train one model per segment, evaluate on the held-out 20%, and register
     model, vocabulary, run metrics and a new version."""
     registry = registry or run_folder(spark, "registry")
     rows, models, scored = _train_and_score(spark, data_dir)
-    versions = _next_versions(spark, data_dir, registry)
-    metrics = _run_metrics(rows, scored)
-    name = F.create_map(*[x for s, n in P.MODEL_NAMES.items() for x in (F.lit(s), F.lit(n))])
-    ver = F.create_map(*[x for s, n in P.MODEL_NAMES.items() for x in (F.lit(s), F.lit(versions[n]))])
-    out = metrics.select(F.try_element_at(name, F.col(P.SEGMENT)).alias("model_name"),
-                         F.try_element_at(ver, F.col(P.SEGMENT)).alias("version"),
-                         *[c for c in metrics.columns if c != P.SEGMENT])
-    out = materialize(out)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run_ids = {}
+    return register(spark, models, _run_metrics(rows, scored), _next_versions(spark, data_dir, registry), registry)
+
+
+def publish_models(spark: SparkSession, models: dict[str, TN.SegmentModel], versions: dict[str, str], test: DataFrame, served: str,
+                   tol: float = 1e-3, keep: DataFrame | None = None, keep_vocab: DataFrame | None = None) -> DataFrame:
+    """Publish models as node and vocabulary tables in a new release below
+    ``served``, which ``serving.current_release`` finds once it is complete.
+
+    Before that, ``test`` rows are scored from the tables alone.  Where they
+    disagree with the trainer (on the log scale), or anything else fails, the
+    old release stays in use.  ``keep`` and ``keep_vocab`` are tables of other
+    models to serve on.  Returns one row per model: how well both agree."""
+    release = f"{served}/release-{time.time_ns():020d}"
+    nodes, vocab, results = [], [], []
     for seg, model in models.items():
-        mname = P.MODEL_NAMES[seg]
-        run_ids[mname] = uuid.uuid4().hex
-        TN.save_segment_model(model, f"{registry}/models/{mname}/{versions[mname]}", mname, versions[mname])
-    run_map = F.create_map(*[x for n, r in run_ids.items() for x in (F.lit(n), F.lit(r))])
-    runs = out.select(
-        F.try_element_at(run_map, F.col("model_name")).alias("run_id"),
-        F.lit("listing-price").alias("experiment"), "model_name", F.lit(now).cast("timestamp_ntz").alias("started_at"),
-        F.lit(now).cast("timestamp_ntz").alias("ended_at"), F.lit("FINISHED").alias("status"),
-        F.lit(DEFAULT_PARAMS.to_json()).alias("params"), *RUN_METRICS)
-    runs.write.mode("append").parquet(f"{registry}/model_runs")
-    (out.select("model_name", "version").join(runs.select("model_name", "run_id"), "model_name")
-     .select("model_name", "version", "run_id", F.lit(now).cast("timestamp_ntz").alias("created_at"),
-             F.lit("READY").alias("status"))
-     .write.mode("append").parquet(f"{registry}/model_versions"))
-    return out
+        name, version = P.MODEL_NAMES[seg], versions[P.MODEL_NAMES[seg]]
+        nodes.append(TN.export_nodes(spark, model, f"{release}/trainer/{name}", name, version))
+        vocab.append(model.vocab.select(F.lit(name).alias("model_name"), F.lit(version).alias("version"), "column_name", "value", "code"))
+    nodes, vocab = _union(nodes + ([keep] if keep else [])), _union(vocab + ([keep_vocab] if keep_vocab else []))
+    nodes.coalesce(1).write.parquet(table_path(release, "served_trees"))
+    vocab.coalesce(1).write.parquet(table_path(release, "served_vocab"))
+    published = ServedModels(spark, release)
+    for seg, model in models.items():
+        name = P.MODEL_NAMES[seg]
+        trained = F.col("trained")
+        diff = F.abs(F.col("log_prediction") - trained)
+        r = published.score(model.predict(test.where(F.col(P.SEGMENT) == seg)).withColumnRenamed("log_prediction", "trained")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.max(diff).alias("max_abs_diff"),
+            F.coalesce(F.bool_and(F.coalesce(diff <= tol + tol * F.abs(trained), F.lit(False))), F.lit(True)).alias("within_tol")).first()
+        if not r["within_tol"]:
+            raise RuntimeError(f"node table of {name} {versions[name]} differs from the trainer by {r['max_abs_diff']}")
+        results.append((name, versions[name], r["n_rows"], r["max_abs_diff"], r["within_tol"]))
+    commit_folder(spark, release)
+    return spark.createDataFrame(results, "model_name string, version string, n_rows bigint, max_abs_diff double, within_tol boolean")
 
 
 def export_portable_models(spark: SparkSession, data_dir: str, out: str | None = None, tol: float = 1e-3) -> DataFrame:
-    """Export each trained model as node and vocabulary tables, score the test
-    rows from them alone and check parity with the trainer (log scale)."""
-    out = out or run_folder(spark, "portable_models")
+    """Publish each trained model as node and vocabulary tables that serving
+    reads, checked against the trainer on the test rows."""
+    rows, models, _ = _train_and_score(spark, data_dir)
+    test = rows.where((F.col("split") == "test") & (F.col("price_usd") > 0))
+    return publish_models(spark, models, _next_versions(spark, data_dir), test, out or run_folder(spark, "served_models"), tol)
+
+
+def retrain_and_serve(spark: SparkSession, data_dir: str, registry: str | None = None, served: str | None = None,
+                      log_table: str | None = None) -> DataFrame:
+    """Train and register both models, publish them, and score the accepted
+    requests with what was published.  Returns the rows added to the log."""
+    registry, served = registry or run_folder(spark, "registry"), served or run_folder(spark, "served_models")
     rows, models, scored = _train_and_score(spark, data_dir)
-    versions = _next_versions(spark, data_dir)
-    results = []
-    for seg, model in models.items():
-        mname, ver = P.MODEL_NAMES[seg], versions[P.MODEL_NAMES[seg]]
-        nodes = TN.export_nodes(spark, model, f"{out}/_trainer/{mname}", mname, ver)
-        vocab = model.vocab.select(F.lit(mname).alias("model_name"), F.lit(ver).alias("version"),
-                                   "column_name", "value", "code")
-        test = scored.where((F.col(P.SEGMENT) == seg) & (F.col("split") == "test"))
-        node_list = TR.collect_nodes(nodes)
-        coded = test.withColumn("model_name", F.lit(mname)).withColumn("version", F.lit(ver))
-        coded = attach_codes(coded, vocab, {"__dc": "district", "__pc": "property_type"})
-        a = score_with_nodes(coded, node_list, {"district": "__dc", "surface": "surface", "property_type": "__pc"},
-                             out="__a")
-        diff = F.abs(F.col("__a") - F.col("log_prediction"))
-        r = a.agg(F.count(F.lit(1)).alias("n_rows"), F.max(diff).alias("max_abs_diff"),
-                  F.coalesce(F.bool_and(diff <= F.lit(tol) + F.lit(tol) * F.abs(F.col("log_prediction"))),
-                             F.lit(True)).alias("within_tol")).first()
-        if not r["within_tol"]:
-            raise RuntimeError(f"node table of {mname} {ver} differs from the trainer by {r['max_abs_diff']}")
-        nodes.write.mode("overwrite").parquet(f"{out}/served_trees/model_name={mname}")
-        vocab.write.mode("overwrite").parquet(f"{out}/served_vocab/model_name={mname}")
-        results.append((mname, ver, int(r["n_rows"]), r["max_abs_diff"], bool(r["within_tol"])))
-    return spark.createDataFrame(results, "model_name string, version string, n_rows bigint, "
-                                          "max_abs_diff double, within_tol boolean")
+    versions = _next_versions(spark, data_dir, registry)
+    register(spark, models, _run_metrics(rows, scored), versions, registry)
+    publish_models(spark, models, versions, rows.where((F.col("split") == "test") & (F.col("price_usd") > 0)), served)
+    requests = score_accepted(distinct_requests(spark, data_dir), ServedModels(spark, current_release(spark, served)))
+    return append_to_log(requests, log_table or f"{run_folder(spark, 'prediction_log')}/prediction_log")
+
+
+BATCH_START, TEST_START = dt.date(2020, 6, 1), dt.date(2020, 6, 16)
+
+
+def retrain_on_new_listings(spark: SparkSession, data_dir: str, table: str | None = None, registry: str | None = None,
+                            served: str | None = None, online: str | None = None) -> DataFrame:
+    """Merge the newest listings, train a candidate per segment on all but the
+    test days, and publish it only where it beats the served model on them.
+
+    The merged table, the online features, the registry's runs and versions,
+    and the served release are updated where they are stored.  A release has
+    the promoted models and, for the other segments, those served before."""
+    registry, served = registry or run_folder(spark, "registry"), served or run_folder(spark, "served_models")
+    merged = merge_new_listings(spark, data_dir, BATCH_START, table)
+    materialize_features(materialize(feature_rows(merged), "feature_table"), online or f"{run_folder(spark, 'online')}/online_features")
+    rows = merged.where(F.col(P.SEGMENT).isin(*P.SEGMENTS) & (F.col("price_usd") > 0)).select(
+        "id", P.SEGMENT, F.col(P.DISTRICT).alias("district"), "surface", "property_type", "price_usd",
+        F.when(F.col("created_on") >= F.lit(TEST_START), "test").otherwise("train").alias("split"))
+    rows = materialize(rows, "candidate_rows")
+    counts = {(r[0], r[1]): r["count"] for r in rows.groupBy(P.SEGMENT, "split").count().collect()}
+    trained = [s for s in P.SEGMENTS if counts.get((s, "train"))]
+    models = dict(_parallel(lambda s: (s, TN.fit_segment_model(
+        rows.where((F.col(P.SEGMENT) == s) & (F.col("split") == "train")), BASE_SPEC, DEFAULT_PARAMS)), trained))
+    live = ServedModels(spark, current_release(spark, served) or data_dir)
+    mape = lambda df, y: {r[P.SEGMENT]: r["mape_pct"] for r in EV.regression_metrics(df, [P.SEGMENT], "price_usd", y).collect()}
+    old = mape(live.score(rows.where("split = 'test'")).where("predicted_price_usd is not null"), "predicted_price_usd")
+    scored = materialize(_union([models[s].predict(rows.where(F.col(P.SEGMENT) == s)).select(
+        P.SEGMENT, "split", "price_usd", "yhat") for s in trained]), "candidate_scores") if trained else None
+    new = mape(scored.where("split = 'test'"), "yhat") if trained else {}
+    better = [s for s in trained if None not in (old.get(s), new.get(s)) and new[s] < old[s]]
+    current = {r["model_name"]: r["version"] for r in live.latest.collect()}
+    versions = _next_versions(spark, data_dir, registry)
+    if trained:
+        metrics = materialize(_run_metrics(rows, scored), "candidate_metrics")
+        won = F.col(P.SEGMENT).isin(*better)
+        register(spark, {s: models[s] for s in better}, metrics.where(won), versions, registry)
+        names = F.create_map(*[F.lit(x) for pair in P.MODEL_NAMES.items() for x in pair])
+        log_runs(metrics.where(~won).withColumn("model_name", F.try_element_at(names, F.col(P.SEGMENT))), registry)
+    if better:
+        others = ~F.col("model_name").isin(*(P.MODEL_NAMES[s] for s in better))
+        tables = [live.trees.where(others), live.vocab.where(others)]
+        publish_models(spark, {s: models[s] for s in better}, versions, rows.where("split = 'test'"), served, keep=tables[0], keep_vocab=tables[1])
+    result = [(s, counts[s, "train"], counts.get((s, "test"), 0), current.get(P.MODEL_NAMES[s]), old.get(s), new.get(s), s in better,
+               (versions if s in better else current).get(P.MODEL_NAMES[s])) for s in trained]
+    return spark.createDataFrame(result, f"{P.SEGMENT} string, n_train bigint, n_test bigint, served_version string, served_mape_pct double, "
+                                         "candidate_mape_pct double, promoted boolean, live_version string")
 
 
 def model_save_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from tasador.operators import scoring as SC
 from tasador.plans import preset as P
 from tasador.session import materialize, run_folder
 from tasador.sources.schemas import RUN_METRICS
-from tasador.sources.tables import read_table, write_table
+from tasador.sources.tables import path_exists, read_table, write_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,15 @@ def _version_int(c: str = "version"):
     return F.col(c).try_cast(T.LongType())
 
 
-def latest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _registered(spark: SparkSession, data_dir: str, registry: str | None, name: str) -> DataFrame:
+    """A stored registry table, with what training has since added to a registry."""
+    stored, own = read_table(spark, data_dir, name), f"{registry}/{name}"
+    return stored.unionByName(spark.read.parquet(own)) if registry and path_exists(spark, own) else stored
+
+
+def latest_model_summary(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
     """Each registered model's latest version and the metrics of its run."""
-    versions = read_table(spark, data_dir, "model_versions")
-    runs = read_table(spark, data_dir, "model_runs")
+    versions, runs = (_registered(spark, data_dir, registry, t) for t in ("model_versions", "model_runs"))
     latest = versions.groupBy("model_name").agg(
         F.max_by(F.struct("version", "run_id", "created_at"), _version_int()).alias("v"))
     latest = latest.select("model_name", F.col("v.version").alias("latest_version"), F.col("v.run_id").alias("run_id"),
@@ -63,10 +68,10 @@ def latest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", "latest_version", "run_id", "created_at", *RUN_METRICS)
 
 
-def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
     """Every training run with its parameters, metrics and produced version."""
-    runs = read_table(spark, data_dir, "model_runs")
-    versions = read_table(spark, data_dir, "model_versions").select("run_id", "version").dropDuplicates(["run_id"])
+    versions, runs = (_registered(spark, data_dir, registry, t) for t in ("model_versions", "model_runs"))
+    versions = versions.select("run_id", "version").dropDuplicates(["run_id"])
     return runs.join(versions, "run_id", "left").select(
         "run_id", "model_name", "started_at", "status", "params", "version", *RUN_METRICS)
 

@@ -13,18 +13,23 @@ from tasador.plans import preset as P
 from tasador.plans.features import build_feature_table
 from tasador.session import materialize, run_folder
 from tasador.sources.schemas import PREDICTION_LOG
-from tasador.sources.tables import path_exists, read_table
+from tasador.sources.tables import committed_folders, path_exists, read_table
 
 CODE_COLUMNS = {"district_code": "district", "property_type_code": "property_type"}
 TREE_FEATURES = {"district": "district_code", "surface": "surface", "property_type": "property_type_code"}
 
 
+def current_release(spark: SparkSession, served: str) -> str | None:
+    """The newest complete release of published models, if there is any."""
+    return max(committed_folders(spark, served), default=None)
+
+
 class ServedModels:
     """The served ensembles and vocabularies, resolved once: each model at its
     numerically greatest version in the tree table."""
 
     def __init__(self, spark: SparkSession, data_dir: str, all_versions: bool = False, frozen: bool = False):
-        trees = read_table(spark, data_dir, "served_trees")
+        self.trees = trees = read_table(spark, data_dir, "served_trees")
         self.vocab = read_table(spark, data_dir, "served_vocab")
         self.latest = SC.latest_versions(trees)
         chosen = trees if all_versions else trees.join(self.latest, ["model_name", "version"], "left_semi")

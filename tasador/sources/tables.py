@@ -47,6 +47,12 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
     return [f.toString() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
 
 
+def commit_folder(spark: SparkSession, path: str) -> None:
+    """Mark a folder that holds several finished tables as complete."""
+    fs, _, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")).close()
+
+
 def _snapshot_ids(spark: SparkSession, table: str) -> list[int]:
     fs, jpath, jvm = _fs(spark, table)
     if not fs.exists(jpath):
