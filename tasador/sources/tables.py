@@ -38,13 +38,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def committed_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders below ``path`` whose write was committed."""
-    fs, jpath, jvm = _fs(spark, path)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath, _ = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    folders = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
-    return [f.toString() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    return [status.getPath().toString() for status in fs.listStatus(jpath) if status.isDirectory()]
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` whose write was committed."""
+    return [f for f in folder_names(spark, path) if is_committed(spark, f)]
 
 
 def commit_folder(spark: SparkSession, path: str) -> None:

@@ -111,3 +111,42 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     for batch, number in ((rows, 0), (rows, 0), (rows.union(rows.select(F.lit(3), "t")), 1), (rows.union(rows.select(F.lit(3), "t")), 1)):
         sink(batch, number)
     assert sorted(r.k for r in J.BatchTable(spark, f"{state}/result").read(rows.schema).collect()) == [1, 2, 3]
+
+
+def test_many_batches_with_several_dates_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(J.BatchTable, "FAN", 2)
+    sink = J.once_per_event(str(tmp_path), "k", "t", lambda new: new)
+    for number in range(6):
+        rows = [(k, f"2020-01-{1 + k % 3:02d}") for k in range(3 * number + 3)]
+        sink(spark.createDataFrame(rows, "k long, t string"), number)
+    got = J.BatchTable(spark, f"{tmp_path}/result").read(spark.createDataFrame([], "k long, t string").schema)
+    assert sorted(r.k for r in got.collect()) == list(range(18))
+
+
+def test_old_batches_are_merged_and_lost_merges_change_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(J.BatchTable, "FAN", 3)
+    table = J.BatchTable(spark, str(tmp_path / "t"))
+    schema = spark.createDataFrame([], "n int, day string").schema
+    real, failures = J.BatchTable._write, []
+
+    def write(self, df, name, partition_by):
+        real(self, df, name, partition_by)
+        if name.startswith("batches") and len(failures) < 3:  # the first merges are cut off before they finish
+            failures.append(name)
+            folder = next(p for p in (tmp_path / "t").iterdir() if p.name.startswith(name))
+            (folder / "_SUCCESS").rename(folder / "_LATE")
+            raise OSError("lost")
+
+    monkeypatch.setattr(J.BatchTable, "_write", write)
+    widest = 0
+    for batch in range(30):
+        for _ in range(2):  # every batch is replayed once
+            try:
+                table.merge(schema, batch, "day")
+            except OSError:
+                pass
+            table.store(spark.createDataFrame([(batch, str(batch % 2))], schema), batch, "day")
+        assert sorted(r.n for r in table.read(schema).collect()) == list(range(batch + 1))
+        assert sorted(r.n for r in table.read(schema, before=batch).collect()) == list(range(batch))
+        widest = max(widest, len(table.parts()))
+    assert len(failures) == 3 and widest <= 9
