@@ -8,6 +8,7 @@ little are only kept when such a word is near.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,32 +94,74 @@ def _confirmed(kind: str, match: Column) -> Column:
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
 
 
+#: Longest account number with its blanks, and matches handled at a time.
+_LONGEST, _BLOCK = 67, 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where lambdas read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _near_word(pieces: Column, at: Column, skip: Column, words: str) -> Column:
+    """Whether a context word stands close before piece ``at`` or after it and
+    ``skip`` more code points.
+
+    ``pieces`` has the beginnings and ends of the matches and of what lies
+    between them.  Two neighbours have two code points or more, account numbers
+    four, so a fixed number of pieces reaches far enough."""
+    reach = 2 * NEARBY
+    before = F.array_join(F.slice(pieces["ends"], F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach))), "")
+    after = F.substring(F.array_join(F.slice(pieces["beginnings"], at + 2, F.lit(reach)), ""), skip + 1, F.lit(NEARBY))
+    return F.lower(F.right(before, F.lit(NEARBY))).rlike(words) | F.lower(after).rlike(words)
+
+
 def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """All confirmed spans of one kind, leftmost first and not overlapping.
 
     A split at the matches gives what lies between them; with the matches'
-    lengths that gives their places."""
-    between = F.split(text, kind.pattern, -1)
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.array().cast(_SPAN).alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        match, begin = pair["match"], state["at"] + F.length(pair["gap"])
-        end = begin + F.length(match)
-        before = F.substring(text, F.greatest(begin - NEARBY, F.lit(0)) + 1, F.least(begin, F.lit(NEARBY)))
-        near = F.lower(before).rlike(kind.words) | F.lower(F.substring(text, end + 1, F.lit(NEARBY))).rlike(kind.words)
-        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, NEAR_WORD).otherwise(0.0))
+    lengths that gives their places.  Spans are gathered block by block, since
+    an array that grows by one at a time is copied each time."""
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    pairs = F.zip_with(F.split(text, kind.pattern, -1), matches, lambda gap, match: F.array(gap, match))
+    reach = F.lit(NEARBY + _LONGEST)
+    cut = lambda part: F.transform(F.flatten(pairs), lambda piece: part(piece, reach))
+    pieces = F.struct(cut(F.left).alias("beginnings"), cut(F.right).alias("ends"))
+    if kind.head:
+        confirmed = F.transform(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)), _account)
+    else:
+        confirmed = F.transform(matches, lambda match: F.when(_confirmed(kind.name, match), match))
+
+    def measured(pieces: Column) -> Column:
+        sizes = F.zip_with(pairs, confirmed, lambda pair, match: F.struct(
+            F.length(pair[0]).alias("gap"), F.length(pair[1]).alias("taken"), F.length(match).alias("size")))
+        near = lambda m, i: F.when(m["size"].isNotNull(), _near_word(pieces, 2 * i + 1, m["size"] - m["taken"], kind.words))
+        return F.transform(sizes, lambda m, i: F.struct(m["gap"], m["taken"], m["size"], near(m, i).alias("near")))
+
+    def step(state: Column, m: Column) -> Column:
+        begin = state["at"] + m["gap"]
+        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(m["near"], NEAR_WORD).otherwise(0.0))
+        end = begin + m["size"]
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"),
                         score.alias("score"))
-        keep = _confirmed(kind.name, match) & (begin >= state["free"]) & (score >= KEPT)
+        keep = m["size"].isNotNull() & (begin >= state["free"]) & (score >= KEPT)
         found = F.when(keep, F.concat(state["found"], F.array(span).cast(_SPAN))).otherwise(state["found"])
-        after = begin + kind.head if kind.head else end
-        return F.struct(after.alias("at"), F.when(keep, end).otherwise(state["free"]).alias("free"), found.alias("found"))
+        return F.struct((begin + F.coalesce(m["taken"], F.lit(0))).alias("at"), F.when(keep, end).otherwise(state["free"]).alias("free"),
+                        found.alias("found"))
+
+    none = F.array().cast(_SPAN)
+
+    def block(state: Column, part: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), state["free"].alias("free"), none.alias("found"))
+        return _bound(F.aggregate(part, start, step), lambda own: F.struct(
+            own["at"].alias("at"), own["free"].alias("free"), F.concat(state["found"], F.array(own["found"])).alias("found")))
+
+    def gathered(every: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(_BLOCK)), lambda i: F.slice(every, i, F.lit(_BLOCK)))
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+        return F.aggregate(blocks, start, block, lambda state: F.flatten(state["found"]))
 
-    confirmed = F.transform(matches, _account) if kind.name == "iban" else matches
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), confirmed, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    found = F.aggregate(pairs, start, step, lambda state: state["found"])
-    return F.when(F.regexp_like(text, F.lit(kind.hint)), found).otherwise(F.array().cast(_SPAN))
+    return F.when(F.regexp_like(text, F.lit(kind.hint)), _bound(_bound(pieces, measured), gathered)).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

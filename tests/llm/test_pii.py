@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from tasador.llm import jobs
 from tasador.llm.pii import find_personal_data, joined
@@ -53,6 +54,20 @@ def test_long_runs_take_linear_time(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_many_spans_take_linear_time(spark):
+    # made-up addresses, numbers and words around them
+    def seconds(n):
+        text = "a@b.io 12 " * n + "call 555 123-4567 "
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        spans = find_personal_data(docs).first().spans
+        assert [(s.start, s.end) for s in spans] == [(10 * i, 10 * i + 6) for i in range(n)] + [(10 * n + 5, 10 * n + 17)]
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(64_000) < 8 * seconds(16_000)
+
+
 def test_checks_and_context_words(spark):
     texts = {1: "iban DE89 3704 0044 0532 0130 00 ok", 2: "iban DE88 3704 0044 0532 0130 00 ok",
              3: "call (555) 123-4567", 4: "part (555) 123-4567", 5: "GB82WEST12345698765432"}
