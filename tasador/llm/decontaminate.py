@@ -18,8 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tasador.session import materialize
+from pyspark.sql import types as T
 
 _WORD = re.compile(r"\w+")
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
@@ -100,36 +99,43 @@ class _Items:
     least: int
 
     def __post_init__(self):
-        grams = [seeds(np.array(w, np.int64), self.least) for w in self.words]
-        flat = np.concatenate(grams)
+        self.own = [seeds(np.array(w, np.int64), self.least) for w in self.words]
+        flat = np.concatenate(self.own)
         order = np.argsort(flat, kind="stable")
         self.seeds = flat[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.sizes = np.array([len(w) for w in self.words])
+        # the place of each seed's first word among the words of all items
+        self.ends = np.cumsum(self.sizes)
+        starts = np.repeat(self.ends - self.sizes, [len(g) for g in self.own])
+        self.place = (starts + np.concatenate([np.arange(len(g)) for g in self.own]))[order]
+
+    def candidates(self, own: np.ndarray, coverage: float) -> np.ndarray:
+        """The items that a text's seeds may cover enough of.  Each distinct
+        seed is looked up once, however often the text has it."""
+        shared = np.unique(own)
+        low, high = np.searchsorted(self.seeds, shared, "left"), np.searchsorted(self.seeds, shared, "right")
+        count = np.where(shared == 0, 0, high - low)
+        if not count.any():
+            return np.zeros(0, int)
+        found = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        covered = np.unique(self.place[found][:, None] + np.arange(self.least))
+        item, words = np.unique(np.searchsorted(self.ends, covered, "right"), return_counts=True)
+        return item[words >= coverage * self.sizes[item]]
 
     def search(self, text: str, coverage: float) -> Iterator[tuple[int, float, int]]:
         """(item, coverage, passages) of the items that the text contains."""
         known = self.vocabulary
         words = np.array([known.get(w, -1) for w in _WORD.findall(text.lower())], np.int64)
         own = seeds(words, self.least)
-        low, high = np.searchsorted(self.seeds, own, "left"), np.searchsorted(self.seeds, own, "right")
-        starts = np.flatnonzero((high > low) & (own != 0))
-        if not len(starts):
-            return
-        hits = defaultdict(list)
-        for i in starts.tolist():
-            for k in range(low[i], high[i]):
-                hits[int(self.item[k])].append((i, int(self.place[k])))
-        for item, pairs in hits.items():
-            want = self.words[item]
-            if len({p + n for _, p in pairs for n in range(self.least)}) < coverage * len(want):
-                continue  # all its shared seeds together don't cover enough
-            near = sorted({i + n for i, _ in pairs for n in range(self.least)})
+        for item in self.candidates(own, coverage).tolist():
+            starts = np.flatnonzero(np.isin(own, self.own[item]) & (own != 0))
+            near = np.unique(starts[:, None] + np.arange(self.least))
             part = []
-            for at, i in enumerate(near):
+            for at, i in enumerate(near.tolist()):
                 if at and near[at - 1] != i - 1:
                     part.append(-1)
                 part.append(int(words[i]))
+            want = self.words[item]
             found = tiles(part, want, self.least)
             share = sum(n for n, _, _ in found) / len(want)
             if share >= coverage:
@@ -166,6 +172,34 @@ def _passes(items: DataFrame, id_col: str, text_col: str, least: int) -> Iterato
         yield _Items(ids, words, vocabulary, least)
 
 
+def _matched(docs: DataFrame, items: DataFrame, coverage: float, least: int, text_col: str, item_col: str,
+             item_text_col: str) -> DataFrame:
+    """(row, found) of every document: its columns, and the items its text
+    contains as (item, coverage, passages).  Rows stay where they are."""
+    spark, kind = docs.sparkSession, items.schema[item_col].dataType
+    one = T.StructType().add("item", kind).add("coverage", "double").add("passages", "integer")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+    def search(known: _Items, names: pa.Array):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [list(known.search(text, coverage)) for text in batch.column("text").to_pylist()]
+                at, share, count = zip(*(hit for hits in found for hit in hits)) if any(found) else ((), (), ())
+                hits = pa.StructArray.from_arrays([names.take(pa.array(at, pa.int64())), pa.array(share, pa.float64()),
+                                                   pa.array(count, pa.int32())], one.names)
+                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, hits)],
+                                                 [*batch.schema.names, f"found_{batch.num_columns}"])
+
+        return run
+
+    for known in _passes(items, item_col, item_text_col, least):
+        names = spark.createDataFrame([(i,) for i in known.ids], T.StructType().add("item", kind)).toArrow()["item"].combine_chunks()
+        schema = T.StructType([*rows.schema.fields, T.StructField(f"found_{len(rows.columns)}", T.ArrayType(one))])
+        rows = rows.mapInArrow(search(known, names), schema)
+    return rows.select("row", F.concat(F.array().cast(T.ArrayType(one)), *rows.columns[2:]).alias("found"))
+
+
 def contaminations(docs: DataFrame, items: DataFrame, coverage: float = 0.8, least: int = 5, id_col: str = "doc_id",
                    text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and an item it contains: (id, item, coverage,
@@ -175,43 +209,27 @@ def contaminations(docs: DataFrame, items: DataFrame, coverage: float = 0.8, lea
     least ``least`` words.  Case and punctuation don't matter.  Items with
     fewer words than that, and null texts, match nothing.  Items are searched
     for in passes of about ``PASS_WORDS`` words each, so a benchmark of any
-    size fits; every pass reads whole documents.  A row that repeats an id
+    size fits; every pass sees whole documents.  A row that repeats an id
     gives rows of its own.
     """
-    kind, item_kind = docs.schema[id_col].dataType, items.schema[item_col].dataType
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    schema = f"id {kind.simpleString()}, at int, coverage double, passages int"
-
-    def search(known: _Items):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [(row, *hit) for row, text in enumerate(batch.column(1).to_pylist())
-                         for hit in known.search(text, coverage)]
-                rows, at, share, count = zip(*found) if found else ((), (), (), ())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()),
-                     pa.array(share, pa.float64()), pa.array(count, pa.int32())], ["id", "at", "coverage", "passages"])
-
-        return run
-
-    spark, out = docs.sparkSession, None
-    for known in _passes(items, item_col, item_text_col, least):
-        found = materialize(texts.mapInArrow(search(known), schema), "tiles")
-        names = spark.createDataFrame(list(enumerate(known.ids)), f"at int, item {item_kind.simpleString()}")
-        found = found.join(names, "at").select("id", "item", "coverage", "passages")
-        out = found if out is None else out.union(found)
-    return out if out is not None else spark.createDataFrame(
-        [], f"id {kind.simpleString()}, item {item_kind.simpleString()}, coverage double, passages int")
+    found = _matched(docs, items, coverage, least, text_col, item_col, item_text_col)
+    return found.select(F.col("row")[id_col].alias("id"), F.explode("found").alias("hit")).select("id", "hit.*")
 
 
-def flag_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+def flag_contaminated(docs: DataFrame, items: DataFrame, coverage: float = 0.8, least: int = 5, id_col: str = "doc_id",
+                      text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document: (id, contaminated, item, coverage, items), where
     ``item`` is the one covered most (ties: the smallest id) and ``items``
-    counts all.  Rows without an item have coverage 0."""
-    best = contaminations(docs, items, id_col=id_col, **settings).groupBy("id").agg(
-        F.min(F.struct((-F.col("coverage")).alias("rest"), "item")).alias("best"), F.countDistinct("item").alias("items"))
-    best = best.withColumnRenamed("id", "found")
-    ids = docs.select(F.col(id_col).alias("id"))
-    return ids.join(best, F.col("id").eqNullSafe(F.col("found")), "left").select(
+    counts all.  Rows without an item have coverage 0.  Every row is judged by
+    its own text, also where its id is null or repeated."""
+    found = _matched(docs, items, coverage, least, text_col, item_col, item_text_col)
+    best = F.array_min(F.transform("found", lambda hit: F.struct((-hit["coverage"]).alias("rest"), hit["item"].alias("item"))))
+    return found.select(F.col("row")[id_col].alias("id"), best.alias("best"), F.size(F.array_distinct("found.item")).alias("items")).select(
         "id", F.col("best").isNotNull().alias("contaminated"), F.col("best.item").alias("item"),
-        F.coalesce(-F.col("best.rest"), F.lit(0.0)).alias("coverage"), F.coalesce("items", F.lit(0)).alias("items"))
+        F.coalesce(-F.col("best.rest"), F.lit(0.0)).alias("coverage"), F.col("items").cast("long").alias("items"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, coverage: float = 0.8, least: int = 5, text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose text contains no item."""
+    return _matched(docs, items, coverage, least, text_col, item_col, item_text_col).where(F.size("found") == 0).select("row.*")

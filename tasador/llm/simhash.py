@@ -239,12 +239,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     differing bits.  Words are separated by ASCII white space and only A-Z is
     lower-cased.  A text with fewer words than a shingle is one shingle; null,
     empty and blank texts have fingerprint 0, which links like any other.
-    Rows with a null id are left out; rows that repeat an id are kept, each
+    Ids may be of any type that has an order.  Rows with a null id are left out; rows that repeat an id are kept, each
     with its own fingerprint.  Other columns of ``docs`` are ignored.
     """
     prints = materialize(fingerprints(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words), "simhash")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash-distinct")
-    classes = components(close_pairs(distinct, max_bits))
-    named = distinct.join(classes, F.col("id") == F.col("node"), "left").select(
-        F.col("fingerprint"), F.coalesce("component", "id").alias("component"))
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "simhash-distinct")
+    links = close_pairs(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits)
+    named = distinct.join(components(links), F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root"))
+    smallest = named.groupBy("root").agg(F.min("least").alias("component"))
+    return prints.join(named.join(smallest, "root"), "fingerprint").select("id", "fingerprint", "component")

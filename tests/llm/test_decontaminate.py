@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
 from tasador.llm import decontaminate
-from tasador.llm.decontaminate import contaminations, flag_contaminated, tiles
+from tasador.llm.decontaminate import contaminations, drop_contaminated, flag_contaminated, tiles
 
 
 def direct_tiles(doc, item, least):
@@ -53,3 +54,27 @@ def test_contaminated_documents(spark, monkeypatch):
     assert contaminations(docs, items).where("item is null").count() == 6
     assert flag_contaminated(docs, items.limit(0)).where("contaminated").count() == 0
     assert flag_contaminated(docs.limit(0), items).count() == 0
+    left = drop_contaminated(docs, items.where("item_id is not null"))
+    assert left.dtypes == docs.dtypes and left.exceptAll(docs).count() == 0
+    assert sorted(r.text or "" for r in left.select("text").collect()) == sorted(["", "", " ".join(words[:14]), " ".join(words[:20:2]), "again", "of the"])
+
+
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, item), (1, "clean"), (None, item), (None, "clean too")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    got = sorted((repr(r.id), r.contaminated) for r in flag_contaminated(docs, items).collect())
+    assert got == [("1", False), ("1", True), ("None", False), ("None", True)]
+    assert {r.text for r in drop_contaminated(docs, items).collect()} == {"clean", "clean too"}
+
+
+def test_a_phrase_that_many_items_share_costs_little():
+    phrase = [f"p{i}" for i in range(6)]
+    vocabulary, words = {}, []
+    for n in range(2000):
+        own = phrase + [f"w{n}-{i}" for i in range(30)]
+        words.append([vocabulary.setdefault(w, len(vocabulary)) for w in own])
+    known = decontaminate._Items(list(range(2000)), words, vocabulary, 5)
+    start = time.perf_counter()
+    assert list(known.search(" ".join([*phrase, "z"] * 1600).replace("w", "w "), 0.8)) == []
+    assert time.perf_counter() - start < 0.5
