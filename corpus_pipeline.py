@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasador.functions.columns import content_digest
 from tasador.llm import decontaminate, jobs, lines, pieces, quality, simhash
 from tasador.session import materialize
 from tasador.sources.tables import read_table
@@ -30,20 +31,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate class, that with the smallest id.
 
-    Ids may repeat, so a document is known by its id and text together.  Of rows
-    that repeat both, one stays; a null id counts as largest."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    classes = simhash.near_duplicates(keyed, "_row", shingle_words=3, max_bits=3)
-    members = keyed.select("doc_id", "_row").distinct().join(
-        classes.select(F.col("id").alias("_row"), "component").distinct(), "_row")
-    first = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
-    return keyed.dropDuplicates(["_row"]).join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    Ids may repeat, so a document is known by a digest of its id and text.  Of
+    rows that repeat both, one stays; a null id counts as largest."""
+    rows = docs.select(F.struct("*").alias("row"), content_digest(docs, ["doc_id", "text"]).alias("key"))
+    classes = simhash.near_duplicates(rows.select("key", "row.text"), "key", shingle_words=3, max_bits=3)
+    members = rows.select("key", "row.doc_id").join(classes.select(F.col("id").alias("key"), "component").distinct(), "key")
+    first = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that don't hold 80% of any benchmark item."""
-    found = decontaminate.contaminations(docs, read_table(spark, data_dir, "benchmark"), coverage=0.8, least=5)
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), coverage=0.8, least=5)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
