@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,3 +186,25 @@ def served_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.avg(F.abs("off") / F.greatest("size", F.lit(2.220446049250313e-16))) * 100).alias("mape_pct"))
     ratio = group_quantiles(scored, keys, "ratio", [0.5]).select(*keys, F.col("q0").alias("median_ratio"))
     return join_on_keys(errors, ratio, keys, "left")
+
+
+def market_by_month(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2019, 1, 1), last: dt.date = dt.date(2020, 6, 1)) -> DataFrame:
+    """Listings online, new and ended per segment, district and month, with
+    their median price per m2 and time online.
+
+    A listing counts in every month from its start to its end, within the
+    months asked for, so a row becomes one narrow row per month at most."""
+    from tasador.operators.ordered import group_quantiles, join_on_keys
+    keys = [P.SEGMENT, "district", "month"]
+    start, end = (F.trunc(c, "month") for c in ("start_date", "end_date"))
+    low, high = F.greatest(start, F.lit(first)), F.least(end, F.lit(last))
+    rows = P.unit_price(P.clean(spark, data_dir)).where("start_date <= end_date").where(low <= high).select(
+        P.SEGMENT, F.col(P.DISTRICT).alias("district"), "x", start.alias("start"), end.alias("end"),
+        (F.datediff("end_date", "start_date") + 1).cast("double").alias("days"),
+        F.explode(F.sequence(low, high, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    ended = F.col("end") == F.col("month")
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_online"), F.count_if(F.col("start") == F.col("month")).alias("n_new"),
+                                     F.count_if(ended).alias("n_ended"))
+    median = lambda df, value, out: group_quantiles(df, keys, value, [0.5]).select(*keys, F.col("q0").alias(out))
+    found = join_on_keys(counts, median(rows, "x", "median_price_per_m2"), keys, "left")
+    return join_on_keys(found, median(rows.where(ended), "days", "median_days_online"), keys, "left")

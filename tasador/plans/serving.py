@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tasador.functions import trees as TR
 from tasador.operators import scoring as SC
+from tasador.operators.ordered import group_quantiles
 from tasador.plans import preset as P
 from tasador.plans.features import build_feature_table
 from tasador.session import materialize, run_folder
@@ -156,3 +157,24 @@ def unseen_in_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select(P.SEGMENT, "week", F.col("n_rows").cast("bigint"), F.col("unseen_district").cast("bigint"),
                     F.col("unseen_property_type").cast("bigint"),
                     (F.col("__either") / F.col("n_rows")).alias("unseen_share"))
+
+
+def price_ranges(spark: SparkSession, data_dir: str, low: float = 0.1, high: float = 0.9, least: int = 20) -> DataFrame:
+    """A price range for every accepted request, besides the served estimate.
+
+    The range comes from how far asked prices lie from the estimates of the
+    listings of the same segment and property type or, where these are fewer
+    than ``least``, of the whole segment."""
+    models = ServedModels(spark, data_dir)
+    listings = build_feature_table(spark, data_dir).where(F.col(P.SEGMENT).isin(*P.SEGMENTS))
+    off = materialize(models.score(listings).select(
+        P.SEGMENT, "property_type", F.try_divide("price_usd", "predicted_price_usd").alias("u")).where("u is not null"), "price_errors")
+    quantiles = lambda df, keys, name: group_quantiles(df, keys, "u", [low, high]).select(
+        *keys, F.struct("n", F.col("q0").alias("low"), F.col("q1").alias("high")).alias(name))
+    own = quantiles(off.where("property_type is not null"), [P.SEGMENT, "property_type"], "own")
+    scored = score_accepted(distinct_requests(spark, data_dir), models)
+    joined = scored.join(own, [P.SEGMENT, "property_type"], "left").join(quantiles(off, [P.SEGMENT], "whole"), P.SEGMENT, "left")
+    used = F.when(F.col("own.n") >= least, F.col("own")).otherwise(F.col("whole"))
+    return joined.withColumn("used", used).select(
+        "id", P.SEGMENT, "property_type", "predicted_price_usd", F.coalesce("used.n", F.lit(0)).cast("bigint").alias("n_calibration"),
+        (F.col("predicted_price_usd") * F.col("used.low")).alias("low_usd"), (F.col("predicted_price_usd") * F.col("used.high")).alias("high_usd"))
