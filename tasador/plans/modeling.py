@@ -58,16 +58,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # ----- formula prediction (no trainer) ------------------------------------------------
 
-def _fold_safe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fold_safe_rows(clean: DataFrame) -> DataFrame:
     """Out-of-time train and test rows with the fold-safe encoded price."""
-    s = out_of_time(P.unit_price(P.clean(spark, data_dir)))
+    s = out_of_time(P.unit_price(clean))
     tr, te = fold_safe(s.where(F.col("split") == "train"), s.where(F.col("split") == "test"))
     return tr.unionByName(te)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the formula prediction surface x encoded price on the holdout month."""
-    rows = _fold_safe_rows(spark, data_dir).where(F.col("split") == "test").withColumn(
+    return formula_metrics(P.clean(spark, data_dir))
+
+
+def formula_metrics(clean: DataFrame) -> DataFrame:
+    rows = _fold_safe_rows(clean).where(F.col("split") == "test").withColumn(
         "yhat", F.col("surface") * F.col("encoded"))
     scored = rows.where(F.col("yhat").isNotNull())
     skipped = rows.groupBy(P.SEGMENT).agg(F.count_if(F.col("yhat").isNull()).alias("n_skipped"))
@@ -79,12 +83,14 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of predicting the segment's train mean on the holdout month."""
-    s = out_of_time(P.clean(spark, data_dir))
-    means = s.where(F.col("split") == "train").groupBy(P.SEGMENT).agg(F.avg("price_usd").alias("train_mean"))
+    clean = P.clean(spark, data_dir)
+    s = out_of_time(clean)
+    # one row per segment, written so that Spark joins it without a shuffle on the segment
+    means = materialize(s.where(F.col("split") == "train").groupBy(P.SEGMENT).agg(F.avg("price_usd").alias("train_mean")), "train_means")
     test = s.where(F.col("split") == "test").join(means, P.SEGMENT, "inner")
     m = EV.regression_metrics(test.withColumn("yhat", F.col("train_mean")), [P.SEGMENT], "price_usd", "yhat")
     m = m.join(means, P.SEGMENT)
-    f = regression_metrics(spark, data_dir).select(
+    f = formula_metrics(clean).select(
         P.SEGMENT, F.col("mape_pct").alias("__f_mape"), F.col("r2").alias("__f_r2"))
     j = m.join(f, P.SEGMENT, "left")
     ratio = F.when(F.col("__f_mape") != 0, F.col("mape_pct") / F.col("__f_mape"))
@@ -94,7 +100,7 @@ def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-minus-test R2 and test-minus-train MAPE of the formula prediction."""
-    rows = _fold_safe_rows(spark, data_dir).withColumn("yhat", F.col("surface") * F.col("encoded")).where(
+    rows = _fold_safe_rows(P.clean(spark, data_dir)).withColumn("yhat", F.col("surface") * F.col("encoded")).where(
         F.col("yhat").isNotNull())
     m = EV.regression_metrics(rows, [P.SEGMENT, "split"], "price_usd", "yhat")
     g = m.groupBy(P.SEGMENT).agg(

@@ -62,6 +62,19 @@ class CleanStages:
     geo_impute: DataFrame
 
 
+def converted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated rows after completion, and after conversion to USD: what
+    price bounds are fitted on."""
+    surfaced = C.coalesce_columns(rows, "surface", ["surface_total", "surface_covered"])
+    complete = C.drop_incomplete(surfaced, ["price", "surface", DISTRICT])
+    return complete, C.normalize_currency(complete, "price", "currency", "price_usd", USD_RATES)
+
+
+def deduplicated(raw: DataFrame) -> DataFrame:
+    """The scope's listings without reposts."""
+    return C.dedup_keep_earliest(C.filter_scope(raw, SCOPE_COLUMN, SCOPE_VALUE), CONTENT_KEY, "created_on", "id")
+
+
 def clean_stages(raw: DataFrame, known: DataFrame | None = None, bounds: DataFrame | None = None) -> CleanStages:
     """Run the cleaning chain on raw listings (NaN already read as NULL).
 
@@ -75,13 +88,11 @@ def clean_stages(raw: DataFrame, known: DataFrame | None = None, bounds: DataFra
     # cleaned rows; each branch prunes columns differently, so Spark would
     # scan and shuffle the raw table once per branch.  A checkpoint in the
     # shared folder makes it one scan and one shuffle.
-    dedup = C.dedup_keep_earliest(scope, CONTENT_KEY, "created_on", "id")
+    dedup = deduplicated(raw)
     if known is not None:
         dedup = dedup.join(known.select("content"), "content", "left_anti").select(*dedup.columns)
     dedup = materialize(dedup)
-    surfaced = C.coalesce_columns(dedup, "surface", ["surface_total", "surface_covered"])
-    complete = C.drop_incomplete(surfaced, ["price", "surface", DISTRICT])
-    currency = C.normalize_currency(complete, "price", "currency", "price_usd", USD_RATES)
+    complete, currency = converted(dedup)
     # The fitted bounds (one row per segment) are read by the trim and, through
     # it, by the centroid fit; they are computed once and kept as a table.
     if bounds is None:
