@@ -18,6 +18,7 @@ undivided then is a repeat.
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,10 +35,17 @@ GRAM = 16
 HOT = 1 << 15
 #: Bytes of text looked at, and joined for one suffix array, at a time.
 BLOCK, JOINED = 1 << 20, 1 << 20
+#: Share of the documents, and rows for each partition, from which the bounds of
+#: the partitions by anchor are taken.  They even out the tasks only.
+SAMPLED, PER_PARTITION = 1 / 64, 50
 
 _LOW = np.uint64((1 << 24) - 1)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _DISTINCT = np.uint64(7)
+#: Where a string stands: document, hash of its text and byte, packed so that
+#: packed places have the order of (document, hash, byte).
+_PLACE = ">QII"
+_PLACES = np.dtype([("id", ">u8"), ("body", ">u4"), ("start", ">u4")])
 
 
 def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +142,17 @@ def earlier(strings: list[bytes], owners: np.ndarray, least: int) -> list[int]:
     return bits.tolist()
 
 
-def _anchors(least: int):
+def _anchors(least: int, bounds: np.ndarray):
+    """The stretches of every text, and the partition that each belongs to: how
+    many of the ascending (anchor, id) ``bounds`` don't lie beyond it."""
+    first, ids = bounds[:, 0], bounds[:, 1]
+
+    def partition(anchor: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        low, high = np.searchsorted(first, anchor, "left"), np.searchsorted(first, anchor, "right")
+        for i in np.flatnonzero(high > low):  # anchors that are bounds themselves go on by id
+            low[i] += np.searchsorted(ids[low[i]: high[i]], owner[i], "right")
+        return low.astype(np.int32)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, batch.num_rows, 500):
@@ -142,12 +160,29 @@ def _anchors(least: int):
                 found = [stretches(x, least) for x in some.column(0).to_pylist()]
                 row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
                 anchor, start, more = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), some.column(1).take(pa.array(row)), some.column(2).take(pa.array(row)),
-                                                  pa.array(start << 7 | more << 1)], ["anchor", "id", "body", "place"])
+                owner = some.column(1).to_numpy()[row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor), pa.array(owner), some.column(2).take(pa.array(row)), pa.array(start << 7 | more << 1),
+                     pa.array(partition(anchor, owner))], ["anchor", "id", "body", "place", "part"])
 
     return run
 
 
+def _by_anchor(texts: DataFrame, least: int) -> DataFrame:
+    """The stretches of all texts, dealt out by ranges of (anchor, id), so that
+    even one anchor's rows are spread.
+
+    Bounds from a few documents spare a second look at every text, which Spark's
+    own range partitioning would need.
+    """
+    schema = "anchor long, id long, body int, place long, part int"
+    count = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    some = texts.sample(SAMPLED, seed=0).mapInArrow(_anchors(least, np.zeros((0, 2), np.int64)), schema)
+    rows = sorted(some.select("anchor", "id").orderBy(F.xxhash64("anchor", "id", "place")).limit(count * PER_PARTITION).collect())
+    bounds = np.array([rows[len(rows) * i // count] for i in range(1, count)] if rows else [], np.int64).reshape(-1, 2)
+    return texts.mapInArrow(_anchors(least, bounds), schema).repartitionById(count, "part").drop("part")
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by anchor and document, those whose anchor has several
     documents.
@@ -197,22 +232,22 @@ def _key(string: bytes) -> int:
 
 
 def _dealt(least: int):
-    """The distinct strings of a batch, each with the first document that has it
-    and its place there, under the anchor that equal ones share."""
+    """The distinct strings of a batch, each followed by its first place, under
+    the anchor that equal ones share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[bytes, tuple[int, int, int, int]] = {}
+            seen: set[bytes] = set()
+            keys, strings = [], []
             for id_, body, text, places, anchors in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[:2]):
                 for place, anchor in zip(places, anchors):
                     for i, j in _strings(text, [place], least):
                         string = text[i:j]
                         if string not in seen:
-                            seen[string] = _key(string) if place & 1 else anchor, id_, body, i
-            if seen:
-                anchor, ids, bodies, start = zip(*seen.values())
-                yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(list(seen), pa.binary()), pa.array(ids, pa.int64()),
-                                                  pa.array(bodies, pa.int32()), pa.array(start, pa.int64())],
-                                                 ["anchor", "string", "id", "body", "start"])
+                            seen.add(string)
+                            keys.append(_key(string) if place & 1 else anchor)
+                            strings.append(string + struct.pack(_PLACE, id_ + (1 << 63), body + (1 << 31), i))
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(strings, pa.binary())], ["anchor", "string"])
 
     return run
 
@@ -221,9 +256,9 @@ def _compared(least: int):
     """Bits of what each string repeats, for the document that has it first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings: list[bytes] = []
-        firsts: list[tuple[int, int, int]] = []
-        alone: list[tuple[bytes, tuple[int, int, int]]] = []
-        seen: dict[bytes, tuple[int, int, int]] = {}
+        firsts: list[bytes] = []
+        alone: list[tuple[bytes, bytes]] = []
+        seen: dict[bytes, bytes] = {}
         held, last = 0, None
 
         def close_anchor() -> int:
@@ -239,32 +274,36 @@ def _compared(least: int):
             return size
 
         def flush() -> pa.RecordBatch:
+            place = np.frombuffer(b"".join(firsts + [f for _, f in alone]), _PLACES)
+            ids, body = place["id"].astype(np.uint64), place["body"].astype(np.int64)
             bits = []
             if strings:
-                ids, body, _ = (np.array(x, np.int64) for x in zip(*firsts))
-                order = np.lexsort((body, ids))
-                new = np.concatenate(([False], (np.diff(ids[order]) != 0) | (np.diff(body[order]) != 0)))
-                owner = np.empty(len(ids), np.int64)
+                order = np.lexsort((body[:len(strings)], ids[:len(strings)]))
+                by_id, by_body = ids[order], body[order]
+                new = np.concatenate(([False], (by_id[1:] != by_id[:-1]) | (by_body[1:] != by_body[:-1])))
+                owner = np.empty(len(strings), np.int64)
                 owner[order] = np.cumsum(new)
                 bits = earlier(strings, owner, least)
             size = [len(s) for s in strings] + [len(s) for s, _ in alone]
-            ids, body, start = zip(*firsts, *(f for _, f in alone))
             bits += [0] * len(alone)
             for x in (strings, firsts, alone):
                 x.clear()
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(body, pa.int32()), pa.array(start, pa.int64()),
-                                               pa.array(size, pa.int32()), pa.array(bits, pa.int64())], ["id", "body", "start", "size", "bits"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array((ids ^ np.uint64(1 << 63)).view(np.int64)), pa.array((body - (1 << 31)).astype(np.int32)),
+                 pa.array(place["start"].astype(np.int64)), pa.array(size, pa.int32()), pa.array(bits, pa.int64())],
+                ["id", "body", "start", "size", "bits"])
 
         for batch in batches:
-            for anchor, string, *first in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, row in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != last:
                     held += close_anchor()
                     last = anchor
                     if held >= JOINED:
                         yield flush()
                         held = 0
-                first = tuple(first)
-                if first < seen.get(string, (first[0] + 1,)):
+                string, first = row[:-_PLACES.itemsize], row[-_PLACES.itemsize:]
+                known = seen.get(string)
+                if known is None or first < known:
                     seen[string] = first
         if close_anchor() + held:
             yield flush()
@@ -313,15 +352,14 @@ def drop_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("body"),
                             F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
         known = texts.where("id is not null")
-        anchors = known.where(F.length("text") >= least).select("text", "id", "body").mapInArrow(
-            _anchors(least), "anchor long, id long, body int, place long")
+        anchors = _by_anchor(known.where(F.length("text") >= least).select("text", "id", "body"), least)
         order = "anchor", "id", "body"
         shared = materialize(
-            anchors.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_shared, anchors.schema)
+            anchors.sortWithinPartitions(*order).mapInArrow(_shared, anchors.schema)
             .groupBy("id", "body").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
             .select("id", "body", "places.place", "places.anchor"), "repeat-places")
         dealt = known.join(shared, ["id", "body"]).select("id", "body", "text", "place", "anchor").mapInArrow(
-            _dealt(least), "anchor long, string binary, id long, body int, start long")
+            _dealt(least), "anchor long, string binary")
         firsts = materialize(dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
             _compared(least), "id long, body int, start long, size int, bits long"), "repeat-strings")
     finally:

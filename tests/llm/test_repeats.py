@@ -43,9 +43,9 @@ def test_suffix_array_and_common_prefixes():
         assert new[1:].tolist() == [turned[a][:5] != turned[b][:5] for a, b in zip(order, order[1:])]
 
 
-@pytest.mark.parametrize("hot,block,joined", [(4096, 1 << 20, 1 << 20), (3, 100, 2000)])
-def test_repeats_equal_those_of_all_strings(spark, monkeypatch, hot, block, joined):
-    for name, value in (("HOT", hot), ("BLOCK", block), ("JOINED", joined)):
+@pytest.mark.parametrize("hot,block,joined,sampled", [(4096, 1 << 20, 1 << 20, 0.01), (3, 100, 2000, 1.0)])
+def test_repeats_equal_those_of_all_strings(spark, monkeypatch, hot, block, joined, sampled):
+    for name, value in (("HOT", hot), ("BLOCK", block), ("JOINED", joined), ("SAMPLED", sampled)):
         monkeypatch.setattr(repeats, name, value)
     rng = random.Random(hot)
     words = lambda n, letters: "".join(rng.choice(letters) for _ in range(n))
