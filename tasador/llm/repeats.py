@@ -198,8 +198,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if edge:
             several[0] = hot[0] = True
         keep = np.repeat(several, size)
-        columns = anchor, ids, body, place | np.repeat(hot, size)
-        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["anchor", "id", "body", "place"])
+        columns = ids, body, place | np.repeat(hot, size)
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["id", "body", "place"])
 
     held, first = None, True
     for batch in batches:
@@ -233,13 +233,19 @@ def _key(string: bytes) -> int:
 
 def _dealt(least: int):
     """The distinct strings of a batch, each followed by its first place, under
-    the anchor that equal ones share."""
+    the anchor that equal ones share.
+
+    Anchors are found again from the texts: stored with the places, they would
+    take twice the room of these.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[bytes] = set()
             keys, strings = [], []
-            for id_, body, text, places, anchors in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[:2]):
-                for place, anchor in zip(places, anchors):
+            for id_, body, text, places in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[:2]):
+                anchors, starts, _ = stretches(text, least)
+                own = anchors[np.searchsorted(starts, np.array(places) >> 7)]
+                for place, anchor in zip(places, own.tolist()):
                     for i, j in _strings(text, [place], least):
                         string = text[i:j]
                         if string not in seen:
@@ -355,10 +361,9 @@ def drop_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
         anchors = _by_anchor(known.where(F.length("text") >= least).select("text", "id", "body"), least)
         order = "anchor", "id", "body"
         shared = materialize(
-            anchors.sortWithinPartitions(*order).mapInArrow(_shared, anchors.schema)
-            .groupBy("id", "body").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
-            .select("id", "body", "places.place", "places.anchor"), "repeat-places")
-        dealt = known.join(shared, ["id", "body"]).select("id", "body", "text", "place", "anchor").mapInArrow(
+            anchors.sortWithinPartitions(*order).mapInArrow(_shared, "id long, body int, place long")
+            .groupBy("id", "body").agg(F.collect_list("place").alias("place")), "repeat-places")
+        dealt = known.join(shared, ["id", "body"]).select("id", "body", "text", "place").mapInArrow(
             _dealt(least), "anchor long, string binary")
         firsts = materialize(dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
             _compared(least), "id long, body int, start long, size int, bits long"), "repeat-strings")
