@@ -41,14 +41,16 @@ class ServedModels:
             self.latest = materialize(self.latest)
             self.vocab = materialize(self.vocab.join(self.latest, ["model_name", "version"], "left_semi"))
 
-    def score(self, df: DataFrame, with_versions: bool = True) -> DataFrame:
-        """Route rows by segment, encode, score; adds model_name, version,
-        the codes, ``log_prediction`` and ``predicted_price_usd``."""
+    def encode(self, df: DataFrame, with_versions: bool = True) -> DataFrame:
+        """Route rows by segment; adds model_name, version and the codes."""
         routed = df.withColumn("model_name", SC.model_for_segment(F.col(P.SEGMENT), P.MODEL_NAMES))
         if with_versions:
             routed = routed.join(self.latest, "model_name", "left")
-        coded = SC.attach_codes(routed, self.vocab, CODE_COLUMNS)
-        scored = SC.score_with_nodes(coded, self.nodes, TREE_FEATURES)
+        return SC.attach_codes(routed, self.vocab, CODE_COLUMNS)
+
+    def score(self, df: DataFrame, with_versions: bool = True) -> DataFrame:
+        """Encoded rows with ``log_prediction`` and ``predicted_price_usd``."""
+        scored = SC.score_with_nodes(self.encode(df, with_versions), self.nodes, TREE_FEATURES)
         return scored.withColumn("predicted_price_usd", F.exp("log_prediction"))
 
 
