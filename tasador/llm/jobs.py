@@ -22,11 +22,6 @@ PIECES = "piece_bpe_32k.model"
 #: A document whose quality is at least this is good.
 GOOD = 0.3
 
-#: Common English insults.  They only name the category of rows that are
-#: labelled toxic already: words for a person, and words of contempt.
-INSULTS = ("bastard", "clown", "creep", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "scum")
-CONTEMPT = ("dumb", "disgusting", "filthy", "garbage", "pathetic", "ridiculous", "stupid", "trash", "useless", "worthless")
-
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds 80% of a benchmark item or more."""
@@ -96,11 +91,11 @@ def toxicity_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each toxicity category for every document.
 
     The labels only say whether a document is toxic.  The two categories that
-    lead the chain are labelled by the words above in toxic documents."""
+    lead the chain are kinds of toxic text found among the labelled ones."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    model = toxicity.fit_toxicity(docs, labels, "toxic", {"insult": INSULTS, "contempt": CONTEMPT})
+    model = toxicity.fit_toxicity(docs, labels, "toxic", kinds=2)
     return toxicity.score_toxicity(docs, model).select(
-        F.col("id").alias("doc_id"), (F.col("p_toxic") >= 0.5).alias("toxic"), "p_insult", "p_contempt", "p_toxic")
+        F.col("id").alias("doc_id"), (F.col("p_toxic") >= 0.5).alias("toxic"), "p_kind1", "p_kind2", "p_toxic")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ The categories are predicted one after another.  Each logistic model sees which
 words and word beginnings a text holds, and the probabilities of all categories
 before its own.  In training those come from models fitted on the other folds,
 so that a later model learns how far an earlier one can be trusted on new text.
+
+Labels often say only that a text is toxic.  The categories that lead the chain
+are then found: toxic texts that share telling words are of one kind.
 """
 
 from __future__ import annotations
@@ -66,6 +69,12 @@ class ToxicityChain:
             odds[i] = self.weights[list(found)].sum(0)
         return _chain(odds + self.bias, self.links)
 
+    def telling(self, category: str, count: int = 10) -> list[str]:
+        """The terms that speak most for a category, to see what it stands for."""
+        weights = self.weights[:, self.categories.index(category)]
+        names = sorted(self.vocabulary, key=lambda t: (-weights[self.vocabulary[t]], t))
+        return [t for t in names[:count] if weights[self.vocabulary[t]] > 0]
+
 
 def _chain(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     out = np.empty_like(odds)
@@ -135,24 +144,59 @@ def fit_chain(texts: list[str], labels: np.ndarray, categories: list[str], vocab
     return ToxicityChain(tuple(categories), {t: i for i, t in enumerate(names)}, weights[used], bias, links)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", kinds: dict[str, tuple[str, ...]] | None = None,
+def group_texts(found: np.ndarray, kinds: int) -> np.ndarray:
+    """Group of each 0/1 row of terms, the largest being 0, and -1 for rows
+    without terms.
+
+    Rows start in the group of the leading direction they lie closest to, and
+    move to the group whose mean is most like them until none moves."""
+    some = found.any(1)
+    group = np.full(len(found), -1)
+    if not some.any():
+        return group
+    unit = found[some] / np.sqrt(found[some].sum(1, keepdims=True))
+    own = np.abs(unit @ np.linalg.eigh(unit.T @ unit)[1][:, -kinds:]).argmax(1)
+    for _ in range(100):
+        means = np.stack([unit[own == g].sum(0) for g in range(kinds)])
+        means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
+        new = (unit @ means.T).argmax(1)
+        if (new == own).all():
+            break
+        own = new
+    largest = np.argsort(-np.bincount(own, minlength=kinds), kind="stable")
+    group[some] = np.argsort(largest)[own]
+    return group
+
+
+def _kinds(texts: list[str], toxic: np.ndarray, kinds: int, vocabulary: int = 1000, least: int = 5) -> np.ndarray:
+    """A 0/1 column for each kind of toxic text, found from the terms that
+    toxic texts hold more often than others."""
+    bags = _Bags(texts, toxic[:, None], vocabulary, least)
+    found = np.zeros((len(texts), len(bags.vocabulary)), np.float32)
+    found[bags.rows, bags.terms] = 1
+    speaks = found[toxic > 0].mean(0) > found.mean(0) if toxic.any() else np.zeros(found.shape[1], bool)
+    group = np.full(len(texts), -1)
+    group[toxic > 0] = group_texts(found[toxic > 0][:, speaks], kinds)
+    return (group[:, None] == np.arange(kinds)).astype(float)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", kinds: int = 0,
                  rows: int = 6000, max_chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityChain:
     """Fit on up to ``rows`` labelled documents of up to ``max_chars``
     characters.
 
-    ``labels`` says for an id whether its text is toxic, 0 or 1.  ``kinds``
-    names categories that lead the chain, each by words: a toxic text of the
-    sample with one of them belongs to the category.  Without labelled texts
-    all probabilities are 0.5."""
-    kinds = kinds or {}
-    categories = [*kinds, label_col]
+    ``labels`` says for an id whether its text is toxic, 0 or 1.  So many
+    ``kinds`` of toxic text are found in the sample and lead the chain as
+    categories kind1, kind2, ..., the most frequent first.  Without labelled
+    texts all probabilities are 0.5."""
+    categories = [*(f"kind{n}" for n in range(1, kinds + 1)), label_col]
     sample = labelled_sample(docs, labels, [label_col], rows, max_chars, id_col, text_col)
     if not sample.num_rows:
         k = len(categories)
         return ToxicityChain(tuple(categories), {}, np.zeros((0, k)), np.zeros(k), np.zeros((k, k)))
     texts, toxic = sample["_text"].to_pylist(), np.array(sample[label_col].to_pylist(), float)
-    named = [[y and not words.isdisjoint(terms(x)) for x, y in zip(texts, toxic)] for words in map(set, kinds.values())]
-    return fit_chain(texts, np.column_stack([*(np.array(x, float) for x in named), toxic]), categories)
+    led = _kinds(texts, toxic, kinds) if kinds else np.zeros((len(texts), 0))
+    return fit_chain(texts, np.column_stack([led, toxic]), categories)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityChain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

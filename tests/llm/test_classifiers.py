@@ -44,10 +44,11 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert len(bad) > 50 and (found.predicted == found.quality).mean() > 0.97 and (bad.predicted == 0).mean() > 0.85
 
 
-def test_toxicity_of_unseen_documents(spark, data_root):
+@pytest.mark.parametrize("kinds", [0, 2])
+def test_toxicity_of_unseen_documents(spark, data_root, kinds):
     folder = f"{data_root}/sf0.1"
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
-    model = toxicity.fit_toxicity(docs, labels.where("doc_id % 3 > 0"))
+    model = toxicity.fit_toxicity(docs, labels.where("doc_id % 3 > 0"), kinds=kinds)
     rest = labels.where("doc_id % 3 = 0").withColumnRenamed("doc_id", "id")
     found = toxicity.score_toxicity(docs, model).join(rest, "id").toPandas()
     caught = found.p_toxic >= 0.5
@@ -64,6 +65,21 @@ def test_later_categories_use_earlier_ones():
     assert p[0].min() > 0.5 > p[1].max()
 
 
+def test_kinds_of_toxic_text_are_found():
+    # made-up texts: two sets of telling words that don't meet, and plain texts
+    rng = np.random.default_rng(0)
+    sets = [[f"{letter * 3}{chr(97 + i)}" for i in range(8)] for letter in "xyz"]
+    kind = np.array([0] * 240 + [1] * 160 + [2] * 800)
+    texts = [" ".join(rng.choice(sets[k], 4)) + " common" for k in kind]
+    found = toxicity._kinds(texts, (kind < 2).astype(float), 2)
+    assert (found == (kind[:, None] == [0, 1])).all()
+    chain = toxicity.fit_chain(texts, np.column_stack([found, kind < 2]), ["kind1", "kind2", "toxic"])
+    assert {t[:3] for t in chain.telling("kind2", 5)} == {"yyy"}
+    assert toxicity.group_texts(np.zeros((3, 0)), 2).tolist() == [-1] * 3
+    assert toxicity.group_texts(np.array([[1.0], [0.0], [1.0]]), 2).tolist() == [0, -1, 0]
+    assert not toxicity._kinds(["a b", "c"], np.zeros(2), 2).any()
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_odd_rows_get_scores(spark, labelled):
     rows = [(1, None), (1, ""), (2, "word " * 50_000), (None, "text\n" * 3), (3, "ok"), (3, "ok")]
@@ -71,7 +87,7 @@ def test_odd_rows_get_scores(spark, labelled):
     labels = spark.createDataFrame([(3, 1, 1), (2, None, 0), (3, 1, 1), (None, 0, 0), (99, 0, 1)] if labelled else [],
                                    "doc_id long, quality int, toxic int")
     field = quality.fit_quality(docs, labels)
-    chain = toxicity.fit_toxicity(docs, labels)
+    chain = toxicity.fit_toxicity(docs, labels, kinds=2)
     for got, name in ((quality.score_quality(docs, field), "score"), (toxicity.score_toxicity(docs, chain), "p_toxic")):
         found = got.collect()
         assert len(found) == 6 and all(0 <= r[name] <= 1 for r in found)
