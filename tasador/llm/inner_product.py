@@ -4,8 +4,9 @@ Vectors are dealt to shards and queries to blocks, both of bounded size.  A
 task searches one shard for one block: the shard's vectors are arranged as a
 balanced tree of balls, and branches whose upper bound (centre times query plus
 radius times the query's length) lies below a query's kth score are dropped,
-the most promising leaves being searched first.  One shard is searched before
-the others and hands on its kth scores, so that these start with high bars.
+the most promising leaves being searched first.  The shards are searched in a
+few rounds, each of several times as many as all before it.  After a round every
+query's kth score so far is handed on, so that the next one starts with that bar.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ from pyspark.sql.window import Window
 from tasador.session import materialize
 
 #: Vectors in a shard and queries in a block, on average, and vectors in a leaf.
-SHARD, BLOCK, LEAF = 8192, 8192, 64
+SHARD, BLOCK, LEAF = 8192, 1 << 16, 64
+#: Queries of a block that are searched at a time, in the same tree.
+TOGETHER = 8192
+#: How many times as many shards a round searches as all rounds before it.
+GROWTH = 8
 _NONE = np.iinfo(np.int64).min
 
 
@@ -141,10 +146,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
         if not theirs.num_rows or not ours.num_rows:
             return schema.empty_table()
         tree = BallTree(theirs["id"].to_numpy(), _integers(theirs, scale))
-        ids = ours["id"].to_numpy()
-        best, who = tree.search(ids, _integers(ours, scale), ours["bar"].to_numpy(), k)
-        real = best > _NONE
-        return pa.table([np.repeat(ids, real.sum(1)), who[real], best[real]], schema=schema)
+        found = []
+        for at in range(0, ours.num_rows, TOGETHER):
+            some = ours.slice(at, TOGETHER)
+            ids = some["id"].to_numpy()
+            best, who = tree.search(ids, _integers(some, scale), some["bar"].to_numpy(), k)
+            real = best > _NONE
+            found.append(pa.table([np.repeat(ids, real.sum(1)), who[real], best[real]], schema=schema))
+        return pa.concat_tables(found)
 
     def searched(part: DataFrame, first: int, last: int, asked: DataFrame) -> DataFrame:
         """All blocks of queries against the shards from first to last."""
@@ -153,11 +162,18 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
         keys = ["shard", "block", "length"]
         return theirs.groupBy(*keys).cogroup(ours.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
 
-    found = materialize(searched(every.where("shard = 0"), 0, 0, asked.withColumn("bar", F.lit(_NONE))), "first-shard")
-    if shards > 1:
-        bars = found.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("score") >= k, F.min("score")).alias("bar"))
-        asked = asked.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(_NONE)))
-        found = found.union(searched(every.where("shard > 0"), 1, shards - 1, asked))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", F.col("rank").cast(T.IntegerType()), "vec_id", "score")
+    found, first = None, 0
+    while first < shards:
+        last = min(shards, (GROWTH + 1) * first + 1)
+        if found is None:
+            bars = asked.withColumn("bar", F.lit(_NONE))
+        else:
+            kth = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+            bars = asked.join(kth, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(_NONE)))
+        new = searched(every.where(F.col("shard").between(first, last - 1)), first, last - 1, bars)
+        both = new if found is None else new.union(found.select(new.columns))
+        found = materialize(both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", F.col("rank").cast(T.IntegerType()), "vec_id", "score"), "nearest")
+        first = last
+    return found

@@ -22,10 +22,11 @@ def direct(rows, asked, k=5):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard,block", [(50, 7), (10_000, 10_000)])
-def test_results_equal_those_of_all_products(spark, monkeypatch, shard, block):
+@pytest.mark.parametrize("shard,block,together", [(50, 40, 7), (10_000, 10_000, 10_000)])
+def test_results_equal_those_of_all_products(spark, monkeypatch, shard, block, together):
     monkeypatch.setattr(inner_product, "SHARD", shard)
     monkeypatch.setattr(inner_product, "BLOCK", block)
+    monkeypatch.setattr(inner_product, "TOGETHER", together)
     rng = np.random.default_rng(0)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(700, 6)).round(1))]
     rows += [(1000 + i, [0.5] * 6) for i in range(200)] + [(2000, None), (2001, []), (2002, [1.0, None]), (2003, [float("nan")] * 6),
