@@ -34,7 +34,7 @@ GRAM = 16
 #: that an anchor found in a third of all documents isn't one task's.
 HOT = 1 << 15
 #: Bytes of text looked at, and joined for one suffix array, at a time.
-BLOCK, JOINED = 1 << 20, 1 << 20
+BLOCK, JOINED = 1 << 20, 1 << 17
 #: Share of the documents, and rows for each partition, from which the bounds of
 #: the partitions by anchor are taken.  They even out the tasks only.
 SAMPLED, PER_PARTITION = 1 / 64, 50
@@ -44,13 +44,21 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _DISTINCT = np.uint64(7)
 #: Where a string stands: document, hash of its text and byte, packed so that
 #: packed places have the order of (document, hash, byte).
-_PLACE = ">QII"
 _PLACES = np.dtype([("id", ">u8"), ("body", ">u4"), ("start", ">u4")])
 
 
-def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, start, more) of each stretch of a text: the strings of ``least``
-    bytes from ``start`` to ``start + more`` have the same anchor."""
+def _hashed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of short runs of bytes, given as their two halves."""
+    value = (first * _A) ^ (second * _B >> _DISTINCT)
+    value *= _B
+    value ^= value >> np.uint64(32)
+    return value & ~_LOW
+
+
+def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, start, more, offset) of each stretch of a text: the strings of
+    ``least`` bytes from ``start`` to ``start + more`` have the same anchor, which
+    stands ``offset`` bytes behind ``start``."""
     width, found = least - GRAM + 1, []
     for at in range(0, len(text) - least + 1, BLOCK):
         part = text[at: at + BLOCK + least - 1]
@@ -58,30 +66,30 @@ def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         words = np.empty(len(part) - 7, np.uint64)  # the eight bytes from each place on
         for k in range(min(8, len(words))):
             words[k::8] = np.frombuffer(part, "<u8", (len(words) - k + 7) // 8, k)
-        value = (words[:n] * _A) ^ (words[8: 8 + n] * _B >> _DISTINCT)
-        value *= _B
-        value ^= value >> np.uint64(32)
         # the low bits hold the place, so that the first of equal hashes is the smallest
-        value = (value & ~_LOW) | np.arange(n, dtype=np.uint64)
-        size = 1
-        low = value
+        low, size = _hashed(words[:n], words[8: 8 + n]) | np.arange(n, dtype=np.uint64), 1
         while 2 * size <= width:
             low, size = np.minimum(low[:-size], low[size:]), 2 * size
         count = n - width + 1
         low = np.minimum(low[:count], low[width - size: width - size + count])
         start = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
-        found.append((low[start] >> np.uint64(24), start + at, np.diff(np.append(start, count)) - 1))
+        low = low[start]
+        found.append((low >> np.uint64(24), start + at, np.diff(np.append(start, count)) - 1, (low & _LOW).astype(np.int64) - start))
     if not found:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*found))
 
 
+def _beginnings(text: np.ndarray) -> np.ndarray:
+    """The first eight bytes of all rotations, as numbers of the same order."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.resize(text, len(text) + 7), 8)
+    return windows.copy().view(">u8").ravel().astype(np.uint64)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Order of all rotations of a text whose last byte stands only there."""
-    n = len(text)
-    twice = np.concatenate((text, text[:8]))
-    words = np.lib.stride_tricks.as_strided(twice, (n, 8), (1, 1)).copy().view(">u8").ravel().astype(np.uint64)
-    order = np.argsort(words, kind="stable")
+    n, words = len(text), _beginnings(text)
+    order = np.argsort(words)
     first = np.concatenate(([True], words[order][1:] != words[order][:-1]))
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(first, np.arange(n), 0))
@@ -90,7 +98,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         slot = np.flatnonzero(~(first & np.append(first[1:], True)))  # rows that share their rank
         rows = order[slot]
         key = rank[rows] * n + rank[(rows + size) % n]
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         rows, key = rows[by], key[by]
         order[slot] = rows
         first[slot] = np.concatenate(([True], key[1:] != key[:-1]))
@@ -106,15 +114,18 @@ def repeated_prefixes(text: np.ndarray, order: np.ndarray, least: int) -> np.nda
     Rows of the transform with the same byte keep their order when that byte is
     put in front of their suffixes.  So two neighbours after that step share
     one byte more than their sources do, which is the least of what all rows
-    between the sources share.  Starting with rows that share nothing, each
-    level finds the rows that share exactly one byte more.
+    between the sources share.  Starting with rows that share less than an
+    anchor's length, each level finds the rows that share exactly one byte more.
     """
-    transform = text[order - 1]
-    source = np.argsort(transform, kind="stable")
-    known = np.concatenate(([True], transform[source][1:] != transform[source][:-1]))
+    source = np.argsort(text[order - 1], kind="stable")
+    shared, words = min(GRAM, least), _beginnings(text)
+    known = np.arange(len(text)) == 0
+    for at in range(0, shared, 8):
+        part = words[(order + at) % len(text)] >> np.uint64(8 * max(at + 8 - shared, 0))
+        known[1:] |= part[1:] != part[:-1]
     rows = np.flatnonzero(~known).astype(np.int32)
     low, high = source[rows - 1].astype(np.int32), source[rows].astype(np.int32)
-    for _ in range(least - 1):
+    for _ in range(shared, least):
         below = np.cumsum(known, dtype=np.int32)
         new = below[high] > below[low]
         if not new.any():
@@ -159,10 +170,11 @@ def _anchors(least: int, bounds: np.ndarray):
                 some = batch.slice(part, 500)
                 found = [stretches(x, least) for x in some.column(0).to_pylist()]
                 row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-                anchor, start, more = (np.concatenate(x) for x in zip(*found))
+                anchor, start, more, offset = (np.concatenate(x) for x in zip(*found))
                 owner = some.column(1).to_numpy()[row]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(owner), some.column(2).take(pa.array(row)), pa.array(start << 7 | more << 1),
+                    [pa.array(anchor), pa.array(owner), some.column(2).take(pa.array(row)),
+                     pa.array(start << 13 | offset << 7 | more << 1),
                      pa.array(partition(anchor, owner))], ["anchor", "id", "body", "place", "part"])
 
     return run
@@ -207,7 +219,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(new[0]):
             continue
         held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
-        # the last anchor's rows wait for the next batch, unless they are many already
+        # the last anchor's rows wait for the next batch
         cut = int(np.searchsorted(held[0], held[0][-1], "left"))
         if cut:
             yield kept(*(x[:cut] for x in held), edge=first)
@@ -220,13 +232,18 @@ def _strings(text: bytes, places: list[int], least: int) -> Iterator[tuple[int,
     """(start, end) of what is compared for each place: the whole stretch, or
     each of its strings where the anchor is hot."""
     for place in places:
-        start, more = place >> 7, place >> 1 & 63
+        start, more = place >> 13, place >> 1 & 63
         if place & 1:
             yield from ((i, i + least) for i in range(start, start + more + 1))
         else:
             yield start, start + more + least
 
 
+def _ends(lists: pa.ListArray) -> np.ndarray:
+    """Where each row's values start and end in the flattened lists."""
+    return np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())))
+
+
 def _key(string: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True)
 
@@ -235,25 +252,45 @@ def _dealt(least: int):
     """The distinct strings of a batch, each followed by its first place, under
     the anchor that equal ones share.
 
-    Anchors are found again from the texts: stored with the places, they would
+    Anchors are hashed again from the texts: stored with the places, they would
     take twice the room of these.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by([("id", "ascending"), ("body", "ascending")])
+            texts, ends = batch.column(2).to_pylist(), _ends(batch.column(3))
+            places = batch.column(3).flatten().to_numpy()
+            if not len(places):
+                continue
+            row = np.repeat(np.arange(len(texts)), np.diff(ends))
+            begins = np.cumsum([0, *map(len, texts)])[row]
+            grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), GRAM)
+            halves = grams[begins + (places >> 13) + (places >> 7 & 63)].view("<u8")
+            anchors = (_hashed(halves[:, 0], halves[:, 1]) >> np.uint64(24)).astype(np.int64).tolist()
+            first = np.empty(len(places), _PLACES)
+            first["id"] = batch.column(0).to_numpy()[row].view(np.uint64) ^ np.uint64(1 << 63)
+            first["body"], first["start"] = batch.column(1).to_numpy()[row].astype(np.int64) + (1 << 31), places >> 13
+            firsts, places = first.tobytes(), places.tolist()
             seen: set[bytes] = set()
             keys, strings = [], []
-            for id_, body, text, places in sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[:2]):
-                anchors, starts, _ = stretches(text, least)
-                own = anchors[np.searchsorted(starts, np.array(places) >> 7)]
-                for place, anchor in zip(places, own.tolist()):
-                    for i, j in _strings(text, [place], least):
-                        string = text[i:j]
+            for text, low, high in zip(texts, ends[:-1].tolist(), ends[1:].tolist()):
+                for n in range(low, high):
+                    place, at = places[n], n * _PLACES.itemsize
+                    if place & 1:
+                        for i, j in _strings(text, [place], least):
+                            string = text[i:j]
+                            if string not in seen:
+                                seen.add(string)
+                                keys.append(_key(string))
+                                strings.append(string + firsts[at: at + 12] + struct.pack(">I", i))
+                    else:
+                        i = place >> 13
+                        string = text[i: i + (place >> 1 & 63) + least]
                         if string not in seen:
                             seen.add(string)
-                            keys.append(_key(string) if place & 1 else anchor)
-                            strings.append(string + struct.pack(_PLACE, id_ + (1 << 63), body + (1 << 31), i))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(strings, pa.binary())], ["anchor", "string"])
+                            keys.append(anchors[n])
+                            strings.append(string + firsts[at: at + _PLACES.itemsize])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(strings, pa.binary())], ["anchor", "string"])
 
     return run
 
@@ -317,14 +354,15 @@ def _compared(least: int):
     return run
 
 
-def removed_spans(text: bytes, places: list[int], firsts: list[dict], least: int) -> list[tuple[int, int]]:
-    """Maximal stretches of bytes to remove.  ``firsts`` has the strings that no
-    smaller document has as a whole; all others of ``places`` go."""
-    own = {text[f["start"]: f["start"] + f["size"]]: f["bits"] for f in firsts}
+def removed_spans(text: bytes, places: list[int], firsts: Iterator[tuple[int, int, int]], least: int) -> list[tuple[int, int]]:
+    """Maximal stretches of bytes to remove.  ``firsts`` has (start, size, bits) of
+    the strings that no smaller document has as a whole; all others of
+    ``places`` go."""
+    own = {text[i: i + size]: bits for i, size, bits in firsts}
     found = []
     for i, j in _strings(text, places, least):
         bits = own.get(text[i:j])
-        if bits is None:
+        if bits is None or bits == (2 << (j - i - least)) - 1:
             found.append((i, j))
         elif bits:
             found += [(i + k, i + k + least) for k in range(j - i - least + 1) if bits >> k & 1]
@@ -362,8 +400,8 @@ def drop_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
         order = "anchor", "id", "body"
         shared = materialize(
             anchors.sortWithinPartitions(*order).mapInArrow(_shared, "id long, body int, place long")
-            .groupBy("id", "body").agg(F.collect_list("place").alias("place")), "repeat-places")
-        dealt = known.join(shared, ["id", "body"]).select("id", "body", "text", "place").mapInArrow(
+            .groupBy("id", "body").agg(F.collect_list("place").alias("places")), "repeat-places")
+        dealt = known.join(shared, ["id", "body"]).select("id", "body", "text", "places").mapInArrow(
             _dealt(least), "anchor long, string binary")
         firsts = materialize(dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
             _compared(least), "id long, body int, start long, size int, bits long"), "repeat-strings")
@@ -374,16 +412,19 @@ def drop_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, places, own in zip(*(batch.column(c).to_pylist() for c in (1, 2, 3))):
-                gone = removed_spans(text, places or [], own or [], least)
-                ends = [0, *(j for _, j in gone)]
+            own = batch.column(3).flatten()
+            own = [own.field(c).to_numpy().tolist() for c in range(3)]
+            ends = _ends(batch.column(3)).tolist()
+            for text, places, low, high in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), ends, ends[1:]):
+                gone = removed_spans(text, places or [], zip(*(c[low:high] for c in own)), least)
+                left = zip([0, *(j for _, j in gone)], [*(i for i, _ in gone), len(text)])
                 sizes.append(len(text))
                 spans.append([{"start": i, "end": j} for i, j in gone])
-                kept.append(b"".join(text[i:j] for i, j in zip(ends, [*(i for i, _ in gone), len(text)])))
+                kept.append(b"".join(text[i:j] for i, j in left))
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
                                              ["id", "bytes", "spans", "kept"])
 
-    found = shared.join(firsts, ["id", "body"], "left").select("id", "body", "place", "firsts")
-    return texts.join(found, ["id", "body"], "left").select("id", "text", "place", "firsts").mapInArrow(
+    found = shared.join(firsts, ["id", "body"], "left").select("id", "body", "places", "firsts")
+    return texts.join(found, ["id", "body"], "left").select("id", "text", "places", "firsts").mapInArrow(
         cut, "id long, bytes long, spans array<struct<start:long,end:long>>, kept binary")
