@@ -47,7 +47,8 @@ class PieceModel:
 
         A model of merges (BPE) has no probabilities; its scores are ranks.
         They are read as the ranks of Zipf's law, by which the piece of rank r
-        has a probability in proportion to 1 / (r + 1)."""
+        has a probability in proportion to 1 / (r + 1).  The pieces of a word can
+        then differ from those that merging gives; they spell the same text."""
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
