@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from tasador.operators import geo
 from tasador.operators.geo import nearest_site
 from tasador.plans import cleaning
 from tasador.plans import preset as P
@@ -41,6 +42,28 @@ def test_nearest_sites_all_over_the_globe(spark):
     assert nearest_site(queries, frame.limit(0), "lat", "lon", "label").count() == 0
 
 
+def test_queries_are_not_gathered_by_large_cubes(spark, monkeypatch):
+    rng = random.Random(5)
+    town = lambda n: spark.createDataFrame([(-16.4 + rng.gauss(0, 0.05), -71.5 + rng.gauss(0, 0.05), "d") for _ in range(n)], "lat double, lon double, label string")
+    plans, write = [], geo.materialize
+
+    def record(frame, job):
+        if job == "near_cubes":
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, job)
+
+    monkeypatch.setattr(geo, "materialize", record)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "20000b")
+    try:
+        assert nearest_site(town(50), town(5000), "lat", "lon", "label").count() == 50
+    finally:
+        spark.conf.set(threshold, before)
+    # all of the town lies in one or a few cubes of the first steps
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans[:3])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_recovered_districts(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
